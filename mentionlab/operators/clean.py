@@ -51,15 +51,15 @@ def add_times(df: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def clean_comments(raw: DataFrame, tz: str = "UTC", above: int = 1,
-                   tombstone: str = TOMBSTONE) -> DataFrame:
+                   tombstone: str = TOMBSTONE, extra_columns=()) -> DataFrame:
     """Project, date and filter raw comments.
 
     One row per raw row (repeats included) with a non-empty body, a live
     author and a score above ``above``.  A bad ``created_utc`` keeps the row
-    with null time columns.
+    with null time columns.  ``extra_columns`` carries further raw columns.
     """
     return (
-        raw.select(*COMMENT_COLUMNS)
+        raw.select(*COMMENT_COLUMNS, *extra_columns)
         .transform(filter_nonempty)
         .transform(filter_live_authors, tombstone)
         .transform(filter_min_score, above)
