@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mentionlab.operators import influence as I
 from mentionlab.operators import reports as R
 from mentionlab.operators import sentiment as S
+from mentionlab.operators import spelling as SP
 from mentionlab.plans.core import mentions_from_tables
 from mentionlab.plans.tables import read_comments, read_model, read_table
 from mentionlab.session import scratch_path
@@ -144,3 +145,32 @@ def retrain_and_label_job(spark: SparkSession, tables_dir: str,
     path = model_path or scratch_path(spark, "sentiment-model")
     save_model(sentiment_weights_job(spark, tables_dir), path)
     return S.best_comment_sentiment(_best(spark, tables_dir), load_model(spark, path))
+
+
+def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.token_table(S.sentence_table(_docs(spark, tables_dir)))
+
+
+def spelling_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct comment token with its dictionary spelling."""
+    return SP.spelling_corrections(_tokens(spark, tables_dir),
+                                   read_table(spark, tables_dir, "spell_dictionary"))
+
+
+def corrected_text_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence labels before and after spelling correction."""
+    tokens = _tokens(spark, tables_dir)
+    weights = read_model(spark, tables_dir)
+    fixes = SP.spelling_corrections(tokens, read_table(spark, tables_dir, "spell_dictionary"))
+    corrected = (
+        tokens.join(fixes, "token", "left")
+        .select("text_id", "sentence_no", "token_no",
+                F.coalesce(F.col("checked"), F.col("token")).alias("token"))
+        .withColumn("term", S.term_of(F.col("token")))
+    )
+    after = S.sentence_sentiment(corrected, weights).select(
+        "text_id", "sentence_no", "result")
+    before = S.sentence_sentiment(tokens, weights).select(
+        "text_id", "sentence_no", F.col("result").alias("original"))
+    return after.join(before, ["text_id", "sentence_no"]).withColumn(
+        "changed", F.col("result") != F.col("original"))
