@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentionlab.session import ship_package
+
 SLICE = ["year", "month", "brand", "product"]
 
 
@@ -68,6 +70,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01,
     count of the truth.  Each partition keeps a Misra-Gries summary of
     ``ceil(1 / error)`` counters; summaries are summed by value on Spark."""
     capacity = math.ceil(1.0 / error)
+    ship_package(df.sparkSession)
     summaries = (
         df.select(F.col(column).cast("string").alias("item"))
         .mapInPandas(_misra_gries(capacity), "item string, count long")
