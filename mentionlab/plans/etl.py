@@ -26,6 +26,9 @@ from mentionlab.sources.jdbc import jdbc_append, jdbc_scan
 from mentionlab.sources.parquet import parquet_scan
 from mentionlab.sources.tables import create_table_as
 
+# The raw comments as stored: what a Parquet round trip must give back.
+RAW_COMMENTS_SQL = "SELECT * FROM comments"
+
 SCORES = "author_scores"
 TOP = "top_comments"
 MASTER = "master"
