@@ -35,19 +35,28 @@ _TOKEN = r"[^ \t\n\x0B\f\r]+"
 _PIECE = r"[^.!?\n]+[.!?]*"
 
 
-def _abbreviation_pattern(abbr: str) -> str:
-    body = "".join("[." + _MASK + "]" if ch == "." else re.escape(ch) for ch in abbr)
-    return r"(?<!\p{L})" + body
+def non_terminal_dot_pattern(abbreviations: Sequence[str]) -> str:
+    """One regex matching every dot that must not end a sentence: each dot
+    of a listed abbreviation that starts at the text start or after a
+    non-letter, and each dot between two digits.  The pattern starts with
+    the literal dot, so the regex engine skips quickly to candidate dots and
+    checks the surrounding text with lookarounds only there."""
+    conditions = []
+    for abbr in abbreviations:
+        for i, ch in enumerate(abbr):
+            if ch != ".":
+                continue
+            through, after = re.escape(abbr[: i + 1]), re.escape(abbr[i + 1:])
+            cond = rf"(?<=(?<!\p{{L}}){through})"
+            conditions.append(cond + (f"(?={after})" if after else ""))
+    conditions.append(r"(?<=\p{Nd}\.)(?=\p{Nd})")
+    return r"\.(?:" + "|".join(conditions) + ")"
 
 
 def mask_non_terminal_dots(text: Column, abbreviations: Sequence[str]) -> Column:
-    """Replace dots inside listed abbreviations (starting at the text start or
-    after a non-letter) and dots between two digits by a mask character."""
-    masked = text
-    for abbr in abbreviations:
-        replacement = abbr.replace(".", _MASK).replace("\\", "\\\\").replace("$", "\\$")
-        masked = F.regexp_replace(masked, _abbreviation_pattern(abbr), replacement)
-    return F.regexp_replace(masked, r"(?<=\p{Nd})\.(?=\p{Nd})", _MASK)
+    """Replace dots inside listed abbreviations and between digits by a mask
+    character, in a single regex pass."""
+    return F.regexp_replace(text, non_terminal_dot_pattern(abbreviations), _MASK)
 
 
 def document_table(df: DataFrame, text_col: str = "body") -> DataFrame:
@@ -114,17 +123,19 @@ def sentence_features(tokens: DataFrame, id_col: str = "text_id",
     A token ending in ``,``, ``;`` or ``:`` closes the clause after itself.
     Both running counts are window sums over the sentence's token order."""
     sent = [id_col, "sentence_no"]
-    before = Window.partitionBy(*sent).orderBy("token_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    neg = is_negator(F.col("term"))
+    order = Window.partitionBy(*sent).orderBy("token_no")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     t = tokens.withColumns({
-        "_neg": neg.cast("int"),
-        "_clause": F.coalesce(
-            F.sum(F.col("token").rlike("[,;:]$").cast("int")).over(before), F.lit(0)),
+        "_neg": is_negator(F.col("term")).cast("int"),
+        "_close": F.col("token").rlike("[,;:]$"),
     })
-    in_clause = Window.partitionBy(*sent, "_clause").orderBy("token_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    t = t.withColumn("_negs", F.coalesce(F.sum("_neg").over(in_clause), F.lit(0)))
+    # Negators up to each token, and up to the last clause-closing token
+    # before it; both windows share one ordering, so one sort serves both.
+    t = t.withColumn("_cum", F.sum("_neg").over(upto))
+    t = t.withColumn("_base", F.coalesce(
+        F.max(F.when(F.col("_close"), F.col("_cum"))).over(before), F.lit(0)))
+    t = t.withColumn("_negs", F.col("_cum") - F.col("_neg") - F.col("_base"))
     feature = F.when(
         (F.col("term") != "") & (F.col("_neg") == 0),
         F.when(F.col("_negs") % 2 == 1, F.concat(F.lit("not_"), F.col("term")))
@@ -145,14 +156,13 @@ def sentence_sentiment(tokens: DataFrame, weights: DataFrame,
     the weights of its distinct features, unknown ones 0) and ``result``."""
     feats = sentence_features(tokens, id_col)
     w = broadcast_if_small(weights.select("feature", "weight"))
-    scored = (
-        feats.select(id_col, "sentence_no", "feature").distinct()
-        .join(w, "feature", "left")
-    )
+    scored = feats.select(id_col, "sentence_no", "feature").join(w, "feature", "left")
+    distinct_features = F.collect_set(F.struct("feature", F.coalesce("weight", F.lit(0)).alias("w")))
+    margin = F.aggregate(F.col("_f"), F.lit(0).cast("long"), lambda acc, x: acc + x["w"])
     return (
-        scored.groupBy(id_col, "sentence_no")
-        .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0))).cast("long").alias("margin"))
-        .select(id_col, "sentence_no", "margin", label_of(F.col("margin")).alias("result"))
+        scored.groupBy(id_col, "sentence_no").agg(distinct_features.alias("_f"))
+        .select(id_col, "sentence_no", margin.alias("margin"))
+        .withColumn("result", label_of(F.col("margin")))
     )
 
 
