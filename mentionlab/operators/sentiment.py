@@ -259,6 +259,35 @@ def text_sentiment(df: DataFrame, weights: DataFrame, text_col: str = "text",
     return keyed.join(winners, "text_id", "inner").drop("text_id")
 
 
+def word_labels(docs: DataFrame, weights: DataFrame,
+                abbreviations: Sequence[str] = DEFAULT_ABBREVIATIONS,
+                id_col: str = "text_id", text_col: str = "text") -> DataFrame:
+    """One label per word that carries a feature (negators and empty terms
+    carry none): the sign of its feature's weight, unknown features neutral.
+    Columns ``id_col``, ``sentence_no``, ``token_no``, ``feature``, ``result``."""
+    sentences = sentence_table(docs, abbreviations, id_col=id_col, text_col=text_col)
+    feats = sentence_features(token_table(sentences, id_col), id_col).where(
+        F.col("feature").isNotNull())
+    w = broadcast_if_small(weights.select("feature", "weight"))
+    return (feats.join(w, "feature", "left")
+            .select(id_col, "sentence_no", "token_no", "feature",
+                    label_of(F.coalesce(F.col("weight"), F.lit(0))).alias("result")))
+
+
+def word_level_sentiment(best: DataFrame, weights: DataFrame,
+                         abbreviations: Sequence[str] = DEFAULT_ABBREVIATIONS) -> DataFrame:
+    """Best comments labelled by a vote over their word labels instead of
+    their sentence labels: the most frequent polar word label (both on a
+    tie), or neutral when no word is polar; a text without labelled words
+    gets no row."""
+    rows = best.select(*KEY, "score", "text")
+    docs = document_table(rows, "text")
+    winners = majority_labels(word_labels(docs, weights, abbreviations))
+    keyed = rows.distinct().withColumn("text_id", F.sha2(F.col("text"), 256))
+    return keyed.join(winners, "text_id", "inner").select(
+        *KEY, "score", "text", "sentiment_result")
+
+
 def best_comment_sentiment(best: DataFrame, weights: DataFrame,
                            abbreviations: Sequence[str] = DEFAULT_ABBREVIATIONS) -> DataFrame:
     """The top comments table: each K's best comment texts with their

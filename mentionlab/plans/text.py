@@ -73,6 +73,11 @@ def best_comment_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFram
     return S.best_comment_sentiment(_best(spark, tables_dir), read_model(spark, tables_dir))
 
 
+def word_level_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each best comment labelled by a vote over its word labels."""
+    return S.word_level_sentiment(_best(spark, tables_dir), read_model(spark, tables_dir))
+
+
 def master_rows(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
     mentions = mentions_from_tables(spark, tables_dir)
     model = read_model(spark, tables_dir) if weights is None else weights

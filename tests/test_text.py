@@ -116,3 +116,15 @@ def test_evaluation_uses_held_out_rows(spark, sf001):
             correct += pred == lab
         assert rows[lab]["n"] == len(test_rows)
         assert rows[lab]["correct"] == correct
+
+
+def test_word_level_matches_rules(spark, sf001):
+    weights = {r["feature"]: r["weight"] for r in
+               spark.read.parquet(f"{sf001}/sentiment_model.parquet").collect()}
+    best = core.best_comments_job(spark, sf001).distinct().collect()
+    want = [
+        (r["year"], r["month"], r["author"], r["brand"], r["product"], r["score"], r["text"], lab)
+        for r in best for lab in T.word_majority(r["text"], weights)
+    ]
+    got = rows_of(text.word_level_sentiment_job(spark, sf001))
+    assert sorted(got, key=repr) == sorted(want, key=repr)

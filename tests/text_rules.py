@@ -112,3 +112,30 @@ def train(docs, min_count=1):
             x = 1e6 * math.log((p + 1) / (q + 1))
             out[f] = (p, q, int(math.floor(abs(x) + 0.5)) * (1 if x >= 0 else -1))
     return out
+
+
+def word_results(text, weights) -> list[str]:
+    out = []
+    for s in sentences(text):
+        negs = 0
+        for tok in tokens(s):
+            t = term(tok)
+            neg = t in ("not", "no") or t.endswith("n't")
+            if neg:
+                negs += 1
+            elif t:
+                w = weights.get("not_" + t if negs % 2 == 1 else t, 0)
+                out.append("positive" if w > 0 else "negative" if w < 0 else "neutral")
+            if tok[-1] in ",;:":
+                negs = 0
+    return out
+
+
+def word_majority(text, weights) -> list[str]:
+    arr = word_results(text, weights)
+    if not arr:
+        return []
+    p, n = arr.count("positive"), arr.count("negative")
+    if p == n == 0:
+        return ["neutral"]
+    return ["positive"] if p > n else ["negative"] if n > p else ["negative", "positive"]
