@@ -19,7 +19,6 @@ def test_reply_depth(spark, request, which):
 
 
 def test_reply_depth_loops_and_missing_parents(spark):
-    from pyspark.sql import functions as F
     from mentionlab.operators.replies import reply_depth
     rows = [("a", "t3_x", "t3_x"), ("b", "t1_a", "t3_x"), ("c", "t1_b", "t3_x"),
             ("d", "t1_e", "t3_x"), ("e", "t1_d", "t3_x"), ("f", "t1_zz", "t3_x"),
