@@ -11,6 +11,8 @@ from mentionlab.functions.text import community_slug
 from mentionlab.functions.time import epoch_seconds, epoch_to_time, to_local_time, year_month
 from mentionlab.operators.clean import validation_reason
 from mentionlab.operators.mentions import GENERAL_COMMUNITIES
+from mentionlab.operators.sizing import broadcast_if_small
+from mentionlab.session import checkpoint_root
 
 SLICE = ["year", "month", "brand", "product"]
 LATE_AFTER_SECONDS = 30 * 86400
@@ -34,8 +36,11 @@ def slice_ranks(scores: DataFrame) -> DataFrame:
     """Author totals with ``rank`` = 1 + the number of authors of the slice
     with a strictly higher total.
 
-    Ranks are computed over the distinct totals of each slice and joined
-    back, so a slice holding most authors never lands in one sort."""
+    Ranks come from a histogram of the distinct totals of each slice (a
+    partial aggregate, then a window over far fewer rows), joined back on
+    (slice, total) -- broadcast when the histogram is small -- so a slice
+    holding most authors never lands in one sort.  ``scores`` is read twice;
+    pass a materialized table."""
     dated = _dated(scores)
     per_score = dated.groupBy(*SLICE, "score").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.partitionBy(*SLICE).orderBy(F.col("score").desc()).rowsBetween(
@@ -44,18 +49,22 @@ def slice_ranks(scores: DataFrame) -> DataFrame:
         *SLICE, "score",
         (F.lit(1) + F.coalesce(F.sum("_n").over(higher), F.lit(0))).cast("int").alias("rank"),
     )
-    return dated.join(ranks, [*SLICE, "score"], "inner")
+    return dated.join(broadcast_if_small(ranks), [*SLICE, "score"], "inner")
 
 
 def author_rank_change(scores: DataFrame) -> DataFrame:
-    """Each author's rank per slice and its change from the month before."""
-    ranked = slice_ranks(scores).withColumn(
+    """Each author's rank per slice and its change from the month before.
+
+    The previous month's rank is the author's preceding row for the same
+    pair (a window over at most one row per month) when that row is the
+    calendar month immediately before."""
+    checkpoint_root(scores.sparkSession)
+    ranked = slice_ranks(_dated(scores).checkpoint()).withColumn(
         "_m", F.col("year") * 12 + F.col("month") - 1)
-    prev = ranked.select(
-        "brand", "product", "author", (F.col("_m") + 1).alias("_m"),
-        F.col("rank").alias("prev_rank"))
+    history = Window.partitionBy("brand", "product", "author").orderBy("_m")
+    prev_m, prev_rank = F.lag("_m").over(history), F.lag("rank").over(history)
     return (
-        ranked.join(prev, ["brand", "product", "author", "_m"], "left")
+        ranked.withColumn("prev_rank", F.when(prev_m == F.col("_m") - 1, prev_rank))
         .select("year", "month", "brand", "product", "author", "score", "rank", "prev_rank",
                 (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change"))
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mentionlab.operators.sizing import broadcast_if_small
 from mentionlab.schemas import KEY
+from mentionlab.session import checkpoint_root
 
 # Abbreviations whose dots never end a sentence.
 DEFAULT_ABBREVIATIONS = ("Dr.", "Mr.", "Mrs.", "Ms.", "St.", "vs.", "etc.", "e.g.", "i.e.", "approx.")
@@ -251,11 +252,14 @@ def text_sentiment(df: DataFrame, weights: DataFrame, text_col: str = "text",
 
     Counting labels per row and text and keeping the most frequent gives the
     same labels as the text's own majority, since every copy of a text
-    contributes the same label counts; so each text is voted on once.
+    contributes the same label counts; so each text is voted on once.  The
+    distinct rows feed both the vote and the final join, so they are
+    checkpointed once instead of being derived twice.
     """
-    docs = document_table(df, text_col)
+    checkpoint_root(df.sparkSession)
+    keyed = df.distinct().withColumn("text_id", F.sha2(F.col(text_col), 256)).checkpoint()
+    docs = keyed.groupBy("text_id").agg(F.any_value(text_col).alias("text"))
     winners = majority_labels(label_texts(docs, weights, abbreviations))
-    keyed = df.distinct().withColumn("text_id", F.sha2(F.col(text_col), 256))
     return keyed.join(winners, "text_id", "inner").drop("text_id")
 
 
@@ -280,10 +284,11 @@ def word_level_sentiment(best: DataFrame, weights: DataFrame,
     their sentence labels: the most frequent polar word label (both on a
     tie), or neutral when no word is polar; a text without labelled words
     gets no row."""
-    rows = best.select(*KEY, "score", "text")
-    docs = document_table(rows, "text")
+    checkpoint_root(best.sparkSession)
+    keyed = (best.select(*KEY, "score", "text").distinct()
+             .withColumn("text_id", F.sha2(F.col("text"), 256)).checkpoint())
+    docs = keyed.groupBy("text_id").agg(F.any_value("text").alias("text"))
     winners = majority_labels(word_labels(docs, weights, abbreviations))
-    keyed = rows.distinct().withColumn("text_id", F.sha2(F.col("text"), 256))
     return keyed.join(winners, "text_id", "inner").select(
         *KEY, "score", "text", "sentiment_result")
 

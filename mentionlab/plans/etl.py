@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +56,9 @@ def _results(raw: DataFrame, catalog: DataFrame, weights: DataFrame, tz: str, ab
     clean = C.clean_comments(raw, tz=tz, above=above)
     if month is not None:
         clean = clean.where((F.col("year") == month[0]) & (F.col("month") == month[1]))
-    mentions = M.find_mentions(clean, catalog, general).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both result tables read the mentions: checkpoint them once to the
+    # shared folder, so neither side rescans and a lost executor costs nothing.
+    mentions = M.find_mentions(clean, catalog, general).checkpoint()
     scores = I.author_scores(mentions).select(*AUTHOR_SCORE_COLUMNS)
     top = S.best_comment_sentiment(I.best_comments(mentions), weights).select(*TOP_COMMENT_COLUMNS)
     return mentions, scores, top
@@ -73,10 +74,10 @@ def influencer_etl(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weig
     Each table is replaced as a whole (static overwrite), so rerunning never
     doubles rows.  ``jdbc`` (``url``, ``properties``, ``scores_table``,
     ``comments_table``) also exports both result tables."""
-    mentions, scores, top = _results(raw, catalog, weights, tz, above, general)
+    checkpoint_root(spark)
+    _, scores, top = _results(raw, catalog, weights, tz, above, general)
     _write(scores, table_dir(target, SCORES), dynamic=False)
     _write(top, table_dir(target, TOP), dynamic=False)
-    mentions.unpersist()
     stored_scores = read_result(spark, table_dir(target, SCORES), AUTHOR_SCORE_COLUMNS)
     stored_top = read_result(spark, table_dir(target, TOP), TOP_COMMENT_COLUMNS)
     _write(I.master_join(stored_top, stored_scores), table_dir(target, MASTER), dynamic=False)
@@ -123,17 +124,15 @@ def rerun_month(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights
     checkpoint_root(spark)
     if "archive_month" in raw.columns:
         raw = raw.where(F.col("archive_month").isin(*_neighbour_months(year, month, tz)))
-    mentions, scores, top = _results(raw, catalog, weights, tz, above, general, (year, month))
+    _, scores, top = _results(raw, catalog, weights, tz, above, general, (year, month))
     paths = {n: table_dir(target, n) for n in (SCORES, TOP, MASTER)}
     if scores.limit(1).count() == 0:
-        mentions.unpersist()
         for name, cols in ((SCORES, AUTHOR_SCORE_COLUMNS), (TOP, TOP_COMMENT_COLUMNS),
                            (MASTER, MASTER_COLUMNS)):
             _drop_month(spark, paths[name], cols, year, month)
     else:
         _write(scores, paths[SCORES], dynamic=True)
         _write(top, paths[TOP], dynamic=True)
-        mentions.unpersist()
         month_scores = read_result(spark, paths[SCORES], AUTHOR_SCORE_COLUMNS).where(
             _month_filter(year, month))
         month_top = read_result(spark, paths[TOP], TOP_COMMENT_COLUMNS).where(

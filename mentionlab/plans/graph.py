@@ -12,6 +12,7 @@ from mentionlab.operators import replies as G
 from mentionlab.operators.recrawl import latest_versions
 from mentionlab.plans.analytics import RECRAWL_UPSERT_SQL
 from mentionlab.plans.tables import read_comments
+from mentionlab.session import checkpoint_root
 
 REPLIES_RECEIVED_SQL = rf"""
 WITH cur AS ({RECRAWL_UPSERT_SQL}),
@@ -38,7 +39,10 @@ FROM cur LEFT JOIN d ON cur.id = d.id
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_versions(read_comments(spark, tables_dir))
+    """The current versions, checkpointed: every graph job reads them twice
+    (as replies and as the comments replied to)."""
+    checkpoint_root(spark)
+    return latest_versions(read_comments(spark, tables_dir)).checkpoint()
 
 
 def replies_received_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from mentionlab.operators import sentiment as S
 from mentionlab.operators import spelling as SP
 from mentionlab.plans.core import mentions_from_tables
 from mentionlab.plans.tables import read_comments, read_model, read_table
-from mentionlab.session import scratch_path
+from mentionlab.session import checkpoint_root, scratch_path
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,9 @@ def _best(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best comments, one row per element of their label arrays."""
-    annotated = S.annotate_sentiment(_best(spark, tables_dir), read_model(spark, tables_dir))
+    checkpoint_root(spark)
+    best = _best(spark, tables_dir).checkpoint()
+    annotated = S.annotate_sentiment(best, read_model(spark, tables_dir))
     return S.explode_labels(annotated)
 
 
@@ -79,7 +81,10 @@ def word_level_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_rows(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
-    mentions = mentions_from_tables(spark, tables_dir)
+    """Master rows; the mentions feed both sides, so they are checkpointed
+    once rather than matched twice."""
+    checkpoint_root(spark)
+    mentions = mentions_from_tables(spark, tables_dir).checkpoint()
     model = read_model(spark, tables_dir) if weights is None else weights
     top = S.best_comment_sentiment(I.best_comments(mentions), model)
     return I.master_join(top, I.author_scores(mentions))
