@@ -20,6 +20,7 @@ from mentionlab.operators import mentions as M
 from mentionlab.operators import reports as R
 from mentionlab.plans.tables import read_catalog, read_comments
 
+# The comment site's user-profile address; an author name is appended as is.
 PROFILE_PREFIX = "https://www.reddit.com/user/"
 
 
