@@ -9,6 +9,7 @@ partitions, so a rerun after a stop gives the same tables as one clean run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from mentionlab.operators import clean as C
 from mentionlab.operators import influence as I
 from mentionlab.operators import mentions as M
 from mentionlab.operators import sentiment as S
+from mentionlab.plans.core import author_scores_job
+from mentionlab.plans.tables import read_catalog, read_comments, read_model, table_path
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, MASTER_COLUMNS, TOP_COMMENT_COLUMNS
-from mentionlab.session import checkpoint_root
+from mentionlab.session import checkpoint_root, scratch_path
 from mentionlab.sources.archives import archive_ingest
 from mentionlab.sources.jdbc import jdbc_append, jdbc_scan
-from mentionlab.sources.parquet import parquet_scan
+from mentionlab.sources.parquet import parquet_append, parquet_scan
 from mentionlab.sources.tables import create_table_as
 
 # The raw comments as stored: what a Parquet round trip must give back.
@@ -53,6 +56,7 @@ def _write(df: DataFrame, path: str, dynamic: bool) -> None:
 
 def _results(raw: DataFrame, catalog: DataFrame, weights: DataFrame, tz: str, above: int,
              general: Sequence[str], month: tuple[int, int] | None = None):
+    """Author scores and top comments of ``raw`` (of one month if given)."""
     clean = C.clean_comments(raw, tz=tz, above=above)
     if month is not None:
         clean = clean.where((F.col("year") == month[0]) & (F.col("month") == month[1]))
@@ -61,7 +65,7 @@ def _results(raw: DataFrame, catalog: DataFrame, weights: DataFrame, tz: str, ab
     mentions = M.find_mentions(clean, catalog, general).checkpoint()
     scores = I.author_scores(mentions).select(*AUTHOR_SCORE_COLUMNS)
     top = S.best_comment_sentiment(I.best_comments(mentions), weights).select(*TOP_COMMENT_COLUMNS)
-    return mentions, scores, top
+    return scores, top
 
 
 def influencer_etl(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights: DataFrame,
@@ -75,7 +79,7 @@ def influencer_etl(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weig
     doubles rows.  ``jdbc`` (``url``, ``properties``, ``scores_table``,
     ``comments_table``) also exports both result tables."""
     checkpoint_root(spark)
-    _, scores, top = _results(raw, catalog, weights, tz, above, general)
+    scores, top = _results(raw, catalog, weights, tz, above, general)
     _write(scores, table_dir(target, SCORES), dynamic=False)
     _write(top, table_dir(target, TOP), dynamic=False)
     stored_scores = read_result(spark, table_dir(target, SCORES), AUTHOR_SCORE_COLUMNS)
@@ -124,7 +128,7 @@ def rerun_month(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights
     checkpoint_root(spark)
     if "archive_month" in raw.columns:
         raw = raw.where(F.col("archive_month").isin(*_neighbour_months(year, month, tz)))
-    _, scores, top = _results(raw, catalog, weights, tz, above, general, (year, month))
+    scores, top = _results(raw, catalog, weights, tz, above, general, (year, month))
     paths = {n: table_dir(target, n) for n in (SCORES, TOP, MASTER)}
     if scores.limit(1).count() == 0:
         for name, cols in ((SCORES, AUTHOR_SCORE_COLUMNS), (TOP, TOP_COMMENT_COLUMNS),
@@ -195,16 +199,12 @@ def convert_to_parquet(spark: SparkSession, root: str, target: str,
 # ---------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    from mentionlab.plans.tables import read_catalog, read_comments, read_model
-
     return read_comments(spark, tables_dir), read_catalog(spark, tables_dir), \
         read_model(spark, tables_dir)
 
 
 def influencer_etl_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The whole batch job over the folder's tables; returns the master table."""
-    from mentionlab.session import scratch_path
-
     raw, catalog, model = _inputs(spark, tables_dir)
     return influencer_etl(spark, raw, catalog, model, target or scratch_path(spark, "results"))
 
@@ -212,8 +212,6 @@ def influencer_etl_job(spark: SparkSession, tables_dir: str, target: str | None
 def rerun_month_job(spark: SparkSession, tables_dir: str, year: int = 2018, month: int = 6,
                     target: str | None = None) -> DataFrame:
     """Build the stored tables, then recompute one month of them in place."""
-    from mentionlab.session import scratch_path
-
     raw, catalog, model = _inputs(spark, tables_dir)
     target = target or scratch_path(spark, "results")
     influencer_etl(spark, raw, catalog, model, target)
@@ -222,10 +220,6 @@ def rerun_month_job(spark: SparkSession, tables_dir: str, year: int = 2018, mont
 
 def build_master_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the result tables, then save their join as a new named table."""
-    import uuid
-
-    from mentionlab.session import scratch_path
-
     raw, catalog, model = _inputs(spark, tables_dir)
     target = scratch_path(spark, "results")
     influencer_etl(spark, raw, catalog, model, target)
@@ -236,11 +230,6 @@ def build_master_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_table_as_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the author scores as a new named table and read it back by name."""
-    import uuid
-
-    from mentionlab.plans.core import author_scores_job
-    from mentionlab.session import scratch_path
-
     name = f"author_scores_{uuid.uuid4().hex[:10]}"
     return create_table_as(author_scores_job(spark, tables_dir), name,
                            scratch_path(spark, name)).select(*AUTHOR_SCORE_COLUMNS)
@@ -248,17 +237,11 @@ def create_table_as_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parquet_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw comment Parquet table read with the fixed schema."""
-    from mentionlab.plans.tables import table_path
-
     return parquet_scan(spark, table_path(tables_dir, "comments"))
 
 
 def parquet_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the comments to a new Parquet folder and read the folder back."""
-    from mentionlab.plans.tables import read_comments
-    from mentionlab.session import scratch_path
-    from mentionlab.sources.parquet import parquet_append
-
     path = scratch_path(spark, "raw-append")
     parquet_append(read_comments(spark, tables_dir), path, mode="append")
     return parquet_scan(spark, path)

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoint files of DataFrames no longer referenced are removed by Spark.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running totals per author, month and pair) outgrows
     # executor memory at scale; RocksDB keeps it on local disk, checkpointed.
     "spark.sql.streaming.stateStore.providerClass":
