@@ -177,8 +177,10 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
         raw.where(F.col("id").isNotNull()).groupBy("id").count()
         .where(F.col("count") > 1).select("id", F.lit(True).alias("_rep"))
     )
+    flagged = tagged.where(F.col("id").isNotNull()).join(repeated, "id", "left").unionByName(
+        tagged.where(F.col("id").isNull()).withColumn("_rep", F.lit(None).cast("boolean")))
     return (
-        tagged.join(repeated, "id", "left")
+        flagged
         .groupBy("year", "month", "reason")
         .agg(F.count(F.lit(1)).alias("rows"),
              F.count_distinct(F.when(F.col("_rep"), F.col("id"))).alias("repeated_ids"))

@@ -157,7 +157,13 @@ def sentence_sentiment(tokens: DataFrame, weights: DataFrame,
     the weights of its distinct features, unknown ones 0) and ``result``."""
     feats = sentence_features(tokens, id_col)
     w = broadcast_if_small(weights.select("feature", "weight"))
-    scored = feats.select(id_col, "sentence_no", "feature").join(w, "feature", "left")
+    # Tokens without a feature still mark their sentence; their key is made
+    # unique per sentence (and matches no weight), so a shuffled join never
+    # gathers them all under one null key.
+    key = F.coalesce(F.col("feature"), F.concat(F.lit("\u0000"), F.col(id_col).cast("string"),
+                                                 F.lit(":"), F.col("sentence_no").cast("string")))
+    scored = (feats.select(id_col, "sentence_no", key.alias("feature"))
+              .join(w, "feature", "left"))
     distinct_features = F.collect_set(F.struct("feature", F.coalesce("weight", F.lit(0)).alias("w")))
     margin = F.aggregate(F.col("_f"), F.lit(0).cast("long"), lambda acc, x: acc + x["w"])
     return (
@@ -216,12 +222,15 @@ def annotate_sentiment(df: DataFrame, weights: DataFrame, text_col: str = "text"
     """
     docs = document_table(df, text_col)
     arrays = label_arrays(label_texts(docs, weights, abbreviations))
-    keyed = df.withColumn("_text_id", F.sha2(F.col(text_col), 256))
-    joined = keyed.join(arrays.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
     empty = F.array().cast(LABEL_ARRAY_TYPE)
-    return joined.withColumn(
-        "sentiment", F.coalesce(F.col("sentiment"), empty)
-    ).drop("_text_id")
+    # Rows without text never match; they bypass the join instead of all
+    # hashing to one reducer.
+    with_text = df.where(F.col(text_col).isNotNull()).withColumn(
+        "_text_id", F.sha2(F.col(text_col), 256))
+    joined = with_text.join(arrays.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
+    labelled = joined.withColumn("sentiment", F.coalesce(F.col("sentiment"), empty)).drop("_text_id")
+    no_text = df.where(F.col(text_col).isNull()).withColumn("sentiment", empty)
+    return labelled.unionByName(no_text)
 
 
 def explode_labels(annotated_best: DataFrame) -> DataFrame:
