@@ -217,3 +217,34 @@ def thread_influence(mentions_with_thread: DataFrame) -> DataFrame:
         F.count_distinct("author").alias("authors"),
         F.sum("score").alias("score"),
     )
+
+
+def pair_score_trend(mentions: DataFrame) -> DataFrame:
+    """Per pair and month: total mention score, the total of the calendar
+    month before (null when the pair had no mention then) and the change.
+    The previous month comes from a window over each pair's months."""
+    monthly = _dated(mentions).groupBy(*SLICE).agg(F.sum("score").alias("total_score"))
+    idx = F.col("year") * 12 + F.col("month")
+    history = Window.partitionBy("brand", "product").orderBy("_m")
+    with_idx = monthly.withColumn("_m", idx)
+    prev = F.when(F.lag("_m").over(history) == F.col("_m") - 1, F.lag("total_score").over(history))
+    return (
+        with_idx.withColumn("prev_total_score", prev)
+        .select(*SLICE, "total_score", "prev_total_score",
+                (F.col("total_score") - F.col("prev_total_score")).alias("score_change"))
+    )
+
+
+def author_sentiment_profile(top_comments: DataFrame) -> DataFrame:
+    """Per author: how many best-comment labels are positive, negative and
+    neutral across all months and pairs, the pairs involved and the
+    positive share."""
+    return (
+        top_comments.groupBy("author")
+        .agg(F.count_if(F.col("sentiment_result") == "positive").alias("positive"),
+             F.count_if(F.col("sentiment_result") == "negative").alias("negative"),
+             F.count_if(F.col("sentiment_result") == "neutral").alias("neutral"),
+             F.count_distinct("brand", "product").alias("pairs"),
+             F.count(F.lit(1)).alias("labels"))
+        .withColumn("positive_share", (F.col("positive") / F.col("labels")).cast("double"))
+    )

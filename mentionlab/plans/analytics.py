@@ -158,6 +158,17 @@ WHERE c.subreddit IN ('gadgets', 'technology')
 GROUP BY c.link_id, p.brand, p.product
 """
 
+PAIR_SCORE_TREND_SQL = rf"""
+WITH m AS (
+  SELECT year, month, brand, product, CAST(sum(score) AS BIGINT) AS total_score
+  FROM ({FIND_MENTIONS_SQL}) f WHERE year IS NOT NULL AND month IS NOT NULL
+  GROUP BY year, month, brand, product)
+SELECT m.year, m.month, m.brand, m.product, m.total_score, p.total_score AS prev_total_score,
+       m.total_score - p.total_score AS score_change
+FROM m LEFT JOIN m p ON p.brand = m.brand AND p.product = m.product
+ AND p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+
 _LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COMMENT_COLUMNS)
 RECRAWL_UPSERT_SQL = rf"""
 SELECT {", ".join(RAW_COMMENT_COLUMNS)} FROM (
@@ -181,6 +192,11 @@ def monthly_brand_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.monthly_brand_summary(mentions_from_tables(spark, tables_dir))
 
 
+def pair_score_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each pair's total mention score."""
+    return A.pair_score_trend(mentions_from_tables(spark, tables_dir))
+
+
 def author_rank_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month rank change of every author per pair."""
     return A.author_rank_change(_scores(spark, tables_dir))

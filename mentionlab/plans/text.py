@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlab.operators import influence as I
+from mentionlab.operators.analytics import author_sentiment_profile
 from mentionlab.operators import reports as R
 from mentionlab.operators import sentiment as S
 from mentionlab.operators import spelling as SP
@@ -124,6 +125,11 @@ def brand_sentiment_share_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def author_sentiment_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's mix of best-comment labels across months and pairs."""
+    return author_sentiment_profile(best_comment_sentiment_job(spark, tables_dir))
+
+
 def sentiment_weights_job(spark: SparkSession, tables_dir: str, min_count: int = 1) -> DataFrame:
     """Feature weights trained from the labelled examples."""
     return S.sentiment_weights(read_table(spark, tables_dir, "sentiment_examples"), min_count)

@@ -7,6 +7,7 @@ from tests.oracle import assert_same_bag
 
 CASES = [
     ("monthly_brand_summary", A.monthly_brand_summary_job, A.MONTHLY_BRAND_SUMMARY_SQL),
+    ("pair_score_trend", A.pair_score_trend_job, A.PAIR_SCORE_TREND_SQL),
     ("author_rank_change", A.author_rank_change_job, A.AUTHOR_RANK_CHANGE_SQL),
     ("new_influencers", A.new_influencers_job, A.NEW_INFLUENCERS_SQL),
     ("author_brand_breadth", A.author_brand_breadth_job, A.AUTHOR_BRAND_BREADTH_SQL),

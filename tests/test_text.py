@@ -128,3 +128,18 @@ def test_word_level_matches_rules(spark, sf001):
     ]
     got = rows_of(text.word_level_sentiment_job(spark, sf001))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_author_sentiment_profile_counts_labels(spark, odd):
+    top = rows_of(text.best_comment_sentiment_job(spark, odd))
+    got = {r["author"]: r for r in text.author_sentiment_profile_job(spark, odd).collect()}
+    authors = {t[2] for t in top}
+    assert set(got) == authors
+    for a in authors:
+        mine = [t for t in top if t[2] == a]
+        r = got[a]
+        assert r["labels"] == len(mine)
+        assert r["positive"] == sum(t[7] == "positive" for t in mine)
+        assert r["negative"] == sum(t[7] == "negative" for t in mine)
+        assert r["pairs"] == len({(t[3], t[4]) for t in mine})
+        assert abs(r["positive_share"] - r["positive"] / r["labels"]) < 1e-12
