@@ -63,3 +63,34 @@ def test_closed_months_never_exceed_totals(spark, sf001):
     assert closed
     for k, v in closed.items():
         assert 0 < v <= totals[k]
+
+
+def test_months_close_once_and_late_rows_are_dropped(spark):
+    import calendar
+    import datetime as dt
+
+    from mentionlab.schemas import RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
+    from mentionlab.sources.catalog import normalize_catalog
+
+    def row(i, author, when, score):
+        r = dict.fromkeys(RAW_COMMENT_COLUMNS)
+        r.update(id=f"w{i}", author=author, score=score, subreddit="gadgets",
+                 body="Norvik Pulse is great.", created_utc=str(calendar.timegm(when.timetuple())))
+        return tuple(r[c] for c in RAW_COMMENT_COLUMNS)
+
+    # Made-up comments arriving in three steps.
+    arrivals = [
+        [row(1, "ann", dt.datetime(2018, 1, 10), 5), row(2, "ann", dt.datetime(2018, 1, 20), 7),
+         row(3, "bob", dt.datetime(2018, 2, 15), 3)],
+        [row(4, "cy", dt.datetime(2018, 3, 20), 4)],
+        [row(5, "ann", dt.datetime(2018, 1, 25), 100), row(6, "cy", dt.datetime(2018, 3, 25), 6)],
+    ]
+    catalog = normalize_catalog(spark.createDataFrame([("Norvik", "Pulse")], "brand string, product string"))
+    landing, target, ckpt = (scratch_path(spark, n) for n in ("wm-landing", "wm-out", "wm-ckpt"))
+    for rows in arrivals:
+        spark.createDataFrame(rows, RAW_COMMENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        SC.stream_monthly_scores_watermark(SC.read_comment_stream(spark, landing), catalog,
+                                           target, ckpt, lateness="10 days")
+    got = {(r["year"], r["month"], r["author"]): (r["score"], r["rows"])
+           for r in spark.read.parquet(target).collect()}
+    assert got == {(2018, 1, "ann"): (12, 2), (2018, 2, "bob"): (3, 1)}
