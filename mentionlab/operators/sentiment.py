@@ -30,7 +30,7 @@ POSITIVE, NEGATIVE, NEUTRAL = "positive", "negative", "neutral"
 LABEL_ARRAY_TYPE = "array<struct<result:string>>"
 
 # A Unicode non-character stands in for a dot that does not end a sentence.
-_MASK = "￿"
+_MASK = "\uffff"
 _WS = r"[\s\x1c-\x1f]"
 _TOKEN = r"[^ \t\n\x0B\f\r]+"
 _PIECE = r"[^.!?\n]+[.!?]*"
