@@ -19,6 +19,7 @@ from mentionlab.operators import influence as I
 from mentionlab.operators import mentions as M
 from mentionlab.operators import reports as R
 from mentionlab.plans.tables import read_catalog, read_comments
+from mentionlab.session import scratch_path
 
 # The comment site's user-profile address; an author name is appended as is.
 PROFILE_PREFIX = "https://www.reddit.com/user/"
@@ -200,8 +201,13 @@ def clean_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row with the first ETL rule it breaks (null when valid)."""
-    return C.validate_comments(read_comments(spark, tables_dir))
+    """Split the raw rows into a valid table and a quarantine table with
+    reasons, then list every row with its reason (null when valid)."""
+    valid, quarantine = scratch_path(spark, "valid"), scratch_path(spark, "quarantine")
+    C.write_validated(read_comments(spark, tables_dir), valid, quarantine)
+    kept = spark.read.parquet(valid).select("id", "retrieved_on", F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(quarantine).select("id", "retrieved_on", "reason")
+    return kept.unionByName(held)
 
 
 def catalog_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
