@@ -63,7 +63,13 @@ def _matched(clean: DataFrame, catalog: DataFrame, general: Sequence[str] | None
         return _match(comments, pairs, general)
     n_pairs = pairs.count()
     n_chunks = math.ceil(2 * n_pairs / max_pairs)
-    chunked = pairs.withColumn("_chunk", F.pmod(F.xxhash64("brand", "product"), F.lit(n_chunks)))
+    while True:
+        chunked = pairs.withColumn("_chunk", F.pmod(F.xxhash64("brand", "product"), F.lit(n_chunks)))
+        # Each chunk is broadcast on its own, so each must be proven small.
+        largest = chunked.groupBy("_chunk").count().agg(F.max("count")).first()[0]
+        if largest <= max_pairs:
+            break
+        n_chunks *= 2
     parts = [
         _match(clean, chunked.where(F.col("_chunk") == c).drop("_chunk"), general)
         for c in range(n_chunks)
