@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mentionlab.functions.text import community_slug
 from mentionlab.schemas import MENTION_COLUMNS
+from mentionlab.session import checkpoint_root
 
 # Communities where every tracked pair counts, besides each pair's own slugs.
 GENERAL_COMMUNITIES = ("gadgets", "technology")
@@ -63,8 +64,13 @@ def _matched(clean: DataFrame, catalog: DataFrame, general: Sequence[str] | None
         return _match(comments, pairs, general)
     n_pairs = pairs.count()
     n_chunks = math.ceil(2 * n_pairs / max_pairs)
+    checkpoint_root(clean.sparkSession)
     while True:
-        chunked = pairs.withColumn("_chunk", F.pmod(F.xxhash64("brand", "product"), F.lit(n_chunks)))
+        # A per-row salt spreads even repeated pairs; the checkpoint keeps
+        # the assignment fixed for every chunk's join.
+        salt = F.monotonically_increasing_id()
+        chunked = pairs.withColumn(
+            "_chunk", F.pmod(F.xxhash64("brand", "product", salt), F.lit(n_chunks))).checkpoint()
         # Each chunk is broadcast on its own, so each must be proven small.
         largest = chunked.groupBy("_chunk").count().agg(F.max("count")).first()[0]
         if largest <= max_pairs:
