@@ -6,7 +6,7 @@ with an unreadable creation time) form their own group, as in SQL GROUP BY.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlab.schemas import KEY
@@ -26,16 +26,19 @@ def author_scores(mentions: DataFrame) -> DataFrame:
 
 def best_comments(mentions: DataFrame) -> DataFrame:
     """Every mention whose score equals the highest score of its K; ties all
-    survive.
-
-    ``rank() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so each task forwards only its own best rows per K."""
-    w = Window.partitionBy(*KEY).orderBy(F.col("score").desc())
-    return (
-        mentions.withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .select(*KEY, "score", "text")
-    )
+    survive, repeats included.
+
+    The maximum per K is a partial aggregate (hot keys collapse map-side),
+    then mentions are joined back on (K, score).  A key holding a large share
+    of the rows is split across tasks by adaptive skew-join handling, or the
+    small maximum side is broadcast, so no single task receives every row of
+    a hot key.  Year and month compare null-safely: rows with an unreadable
+    time form their own group."""
+    top = mentions.groupBy(*KEY).agg(F.max("score").alias("_top"))
+    m, t = mentions.alias("m"), top.alias("t")
+    cond = [F.col(f"m.{c}").eqNullSafe(F.col(f"t.{c}")) for c in KEY]
+    cond.append(F.col("m.score") == F.col("t._top"))
+    return m.join(t, cond, "inner").select(*[F.col(f"m.{c}") for c in KEY], "m.score", "m.text")
 
 
 def master_join(top_comments: DataFrame, scores: DataFrame) -> DataFrame:

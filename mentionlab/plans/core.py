@@ -19,7 +19,7 @@ from mentionlab.operators import influence as I
 from mentionlab.operators import mentions as M
 from mentionlab.operators import reports as R
 from mentionlab.plans.tables import read_catalog, read_comments
-from mentionlab.session import scratch_path
+from mentionlab.session import checkpoint_root, scratch_path
 
 # The comment site's user-profile address; an author name is appended as is.
 PROFILE_PREFIX = "https://www.reddit.com/user/"
@@ -250,8 +250,11 @@ def author_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each author's highest-scoring mentions per month, brand and product."""
-    return I.best_comments(mentions_from_tables(spark, tables_dir))
+    """Each author's highest-scoring mentions per month, brand and product.
+    The mentions feed both the maximum and the rows joined to it, so they
+    are checkpointed once rather than matched twice."""
+    checkpoint_root(spark)
+    return I.best_comments(mentions_from_tables(spark, tables_dir).checkpoint())
 
 
 def distinct_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def annotate_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _best(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.best_comments(mentions_from_tables(spark, tables_dir))
+    checkpoint_root(spark)
+    return I.best_comments(mentions_from_tables(spark, tables_dir).checkpoint())
 
 
 def explode_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:

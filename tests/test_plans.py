@@ -32,9 +32,11 @@ def test_slice_filter_reaches_catalog_side(spark, sf001):
     assert catalog_filters
 
 
-def test_best_rows_use_partial_group_limit(spark, sf001):
+def test_best_rows_avoid_one_task_per_key(spark, sf001):
     p = plan(core.best_comments_job(spark, sf001))
-    assert "WindowGroupLimit" in p and "Partial" in p
+    assert "Window" not in p
+    assert "partial_max(score" in p
+    assert "Join" in p
     p = plan(core.leaderboards_all_slices_job(spark, sf001))
     assert "WindowGroupLimit" in p and "Partial" in p
 
