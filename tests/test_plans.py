@@ -58,6 +58,7 @@ def test_hot_key_is_split_across_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
     }
     old = {k: spark.conf.get(k, None) for k in settings}
     try:
