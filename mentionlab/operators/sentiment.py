@@ -117,7 +117,8 @@ def is_negator(term: Column) -> Column:
 
 
 def sentence_features(tokens: DataFrame, id_col: str = "text_id",
-                      keep: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] = (), token_col: str = "token",
+                      term_col: str = "term", out: str = "feature") -> DataFrame:
     """Each token's feature: its term, or ``not_`` + term after an odd number
     of negators earlier in its clause; null for negators and empty terms.
 
@@ -128,8 +129,8 @@ def sentence_features(tokens: DataFrame, id_col: str = "text_id",
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     t = tokens.withColumns({
-        "_neg": is_negator(F.col("term")).cast("int"),
-        "_close": F.col("token").rlike("[,;:]$"),
+        "_neg": is_negator(F.col(term_col)).cast("int"),
+        "_close": F.col(token_col).rlike("[,;:]$"),
     })
     # Negators up to each token, and up to the last clause-closing token
     # before it; both windows share one ordering, so one sort serves both.
@@ -138,11 +139,11 @@ def sentence_features(tokens: DataFrame, id_col: str = "text_id",
         F.max(F.when(F.col("_close"), F.col("_cum"))).over(before), F.lit(0)))
     t = t.withColumn("_negs", F.col("_cum") - F.col("_neg") - F.col("_base"))
     feature = F.when(
-        (F.col("term") != "") & (F.col("_neg") == 0),
-        F.when(F.col("_negs") % 2 == 1, F.concat(F.lit("not_"), F.col("term")))
-        .otherwise(F.col("term")),
+        (F.col(term_col) != "") & (F.col("_neg") == 0),
+        F.when(F.col("_negs") % 2 == 1, F.concat(F.lit("not_"), F.col(term_col)))
+        .otherwise(F.col(term_col)),
     )
-    return t.select(*sent, *keep, "token_no", feature.alias("feature"))
+    return t.select(*sent, *keep, "token_no", feature.alias(out))
 
 
 def label_of(margin: Column) -> Column:
@@ -173,6 +174,50 @@ def sentence_sentiment(tokens: DataFrame, weights: DataFrame,
     )
 
 
+def _margin_of(features: str, weights: DataFrame, id_col: str, scored: DataFrame) -> DataFrame:
+    """Join one feature column to the weights, keyed so tokens without a
+    feature never share a null key."""
+    key = F.coalesce(F.col(features), F.concat(F.lit("\u0000"), F.col(id_col).cast("string"),
+                                                F.lit(":"), F.col("sentence_no").cast("string")))
+    w = weights.select(F.col("feature").alias("_k"), F.col("weight").alias(f"_w_{features}"))
+    return scored.withColumn("_k", key).join(w, "_k", "left").drop("_k") \
+        .withColumn(f"_k_{features}", key)
+
+
+def corrected_sentence_sentiment(tokens: DataFrame, corrections: DataFrame, weights: DataFrame,
+                                 id_col: str = "text_id") -> DataFrame:
+    """Sentence labels with and without spelling correction, in one pass.
+
+    Each token is joined to its correction (``token``, ``checked``); the
+    clause windows compute the features of the original and the corrected
+    tokens over one shared sort, and one aggregation sums both margins.
+    One row per sentence: ``id_col``, ``sentence_no``, ``result`` (after
+    correction), ``original`` and ``changed``."""
+    fixed = (
+        tokens.join(broadcast_if_small(corrections.select("token", "checked")), "token", "left")
+        .withColumn("_fixed", F.coalesce(F.col("checked"), F.col("token")))
+        .withColumn("_fixed_term", term_of(F.col("_fixed")))
+    )
+    original = sentence_features(fixed, id_col, keep=["_fixed", "_fixed_term"])
+    both = sentence_features(original, id_col, keep=["feature"], token_col="_fixed",
+                             term_col="_fixed_term", out="_fixed_feature")
+    w = broadcast_if_small(weights.select("feature", "weight"))
+    scored = _margin_of("_fixed_feature", w, id_col, _margin_of("feature", w, id_col, both))
+
+    def margin(features: str) -> Column:
+        entries = F.collect_set(F.struct(F.col(f"_k_{features}").alias("f"),
+                                         F.coalesce(F.col(f"_w_{features}"), F.lit(0)).alias("w")))
+        return F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + x["w"])
+
+    return (
+        scored.groupBy(id_col, "sentence_no")
+        .agg(margin("_fixed_feature").alias("_after"), margin("feature").alias("_before"))
+        .select(id_col, "sentence_no", label_of(F.col("_after")).alias("result"),
+                label_of(F.col("_before")).alias("original"))
+        .withColumn("changed", F.col("result") != F.col("original"))
+    )
+
+
 def label_texts(docs: DataFrame, weights: DataFrame,
                 abbreviations: Sequence[str] = DEFAULT_ABBREVIATIONS,
                 id_col: str = "text_id", text_col: str = "text") -> DataFrame:

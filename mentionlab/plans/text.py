@@ -177,17 +177,5 @@ def spelling_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrected_text_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentence labels before and after spelling correction."""
     tokens = _tokens(spark, tables_dir)
-    weights = read_model(spark, tables_dir)
     fixes = SP.spelling_corrections(tokens, read_table(spark, tables_dir, "spell_dictionary"))
-    corrected = (
-        tokens.join(fixes, "token", "left")
-        .select("text_id", "sentence_no", "token_no",
-                F.coalesce(F.col("checked"), F.col("token")).alias("token"))
-        .withColumn("term", S.term_of(F.col("token")))
-    )
-    after = S.sentence_sentiment(corrected, weights).select(
-        "text_id", "sentence_no", "result")
-    before = S.sentence_sentiment(tokens, weights).select(
-        "text_id", "sentence_no", F.col("result").alias("original"))
-    return after.join(before, ["text_id", "sentence_no"]).withColumn(
-        "changed", F.col("result") != F.col("original"))
+    return S.corrected_sentence_sentiment(tokens, fixes, read_model(spark, tables_dir))

@@ -47,3 +47,23 @@ def test_corrected_sentiment_shape(spark, odd):
     n_sent = text.sentence_table_job(spark, odd).count()
     assert df.count() == n_sent
     assert df.where(F.col("changed") != (F.col("result") != F.col("original"))).count() == 0
+
+
+def test_corrected_sentiment_equals_two_separate_labelings(spark, odd):
+    from mentionlab.operators import sentiment as S
+    from mentionlab.operators.spelling import spelling_corrections
+    from mentionlab.plans.tables import read_model, read_table
+
+    tokens = S.token_table(S.sentence_table(text.document_table_job(spark, odd)))
+    fixes = spelling_corrections(tokens, read_table(spark, odd, "spell_dictionary"))
+    weights = read_model(spark, odd)
+    corrected = (tokens.join(fixes, "token", "left")
+                 .select("text_id", "sentence_no", "token_no",
+                         F.coalesce("checked", "token").alias("token"))
+                 .withColumn("term", S.term_of(F.col("token"))))
+    after = {(r[0], r[1]): r[3] for r in S.sentence_sentiment(corrected, weights).collect()}
+    before = {(r[0], r[1]): r[3] for r in S.sentence_sentiment(tokens, weights).collect()}
+    got = {(r["text_id"], r["sentence_no"]): (r["result"], r["original"], r["changed"])
+           for r in text.corrected_text_sentiment_job(spark, odd).collect()}
+    assert got == {k: (after[k], before[k], after[k] != before[k]) for k in before}
+    assert any(v[2] for v in got.values())
