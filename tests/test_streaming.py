@@ -94,3 +94,17 @@ def test_months_close_once_and_late_rows_are_dropped(spark):
     got = {(r["year"], r["month"], r["author"]): (r["score"], r["rows"])
            for r in spark.read.parquet(target).collect()}
     assert got == {(2018, 1, "ann"): (12, 2), (2018, 2, "bob"): (3, 1)}
+
+
+def test_stream_mentions_restart_without_loss_or_duplicates(spark, odd):
+    folders = _landing(spark, odd, parts=2)
+    landing = scratch_path(spark, "landing-mentions")
+    catalog = read_catalog(spark, odd)
+    target, ckpt = scratch_path(spark, "mentions-out"), scratch_path(spark, "mentions-ckpt")
+    for folder in folders:
+        spark.read.parquet(folder).write.mode("append").parquet(landing)
+        SC.stream_mentions(SC.read_comment_stream(spark, landing), catalog, target, ckpt)
+    # A further run with nothing new adds nothing.
+    SC.stream_mentions(SC.read_comment_stream(spark, landing), catalog, target, ckpt)
+    got = spark.read.parquet(target).select("year", "month", "author", "text", "score", "brand", "product")
+    assert_same_bag(got, odd, core.FIND_MENTIONS_SQL)
