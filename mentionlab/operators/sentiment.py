@@ -29,19 +29,16 @@ DEFAULT_ABBREVIATIONS = ("Dr.", "Mr.", "Mrs.", "Ms.", "St.", "vs.", "etc.", "e.g
 POSITIVE, NEGATIVE, NEUTRAL = "positive", "negative", "neutral"
 LABEL_ARRAY_TYPE = "array<struct<result:string>>"
 
-# A Unicode non-character stands in for a dot that does not end a sentence.
-_MASK = "\uffff"
 _WS = r"[\s\x1c-\x1f]"
 _TOKEN = r"[^ \t\n\x0B\f\r]+"
-_PIECE = r"[^.!?\n]+[.!?]*"
 
 
-def non_terminal_dot_pattern(abbreviations: Sequence[str]) -> str:
-    """One regex matching every dot that must not end a sentence: each dot
-    of a listed abbreviation that starts at the text start or after a
-    non-letter, and each dot between two digits.  The pattern starts with
-    the literal dot, so the regex engine skips quickly to candidate dots and
-    checks the surrounding text with lookarounds only there."""
+def non_terminal_dot_condition(abbreviations: Sequence[str]) -> str:
+    """A zero-width condition, checked just after a dot, that holds when the
+    dot must not end a sentence: it is a dot of a listed abbreviation that
+    starts at the text start or after a non-letter, or it lies between two
+    digits.  Lookbehinds cover what precedes the dot (the dot included),
+    lookaheads what follows it."""
     conditions = []
     for abbr in abbreviations:
         for i, ch in enumerate(abbr):
@@ -51,13 +48,16 @@ def non_terminal_dot_pattern(abbreviations: Sequence[str]) -> str:
             cond = rf"(?<=(?<!\p{{L}}){through})"
             conditions.append(cond + (f"(?={after})" if after else ""))
     conditions.append(r"(?<=\p{Nd}\.)(?=\p{Nd})")
-    return r"\.(?:" + "|".join(conditions) + ")"
+    return "(?:" + "|".join(conditions) + ")"
 
 
-def mask_non_terminal_dots(text: Column, abbreviations: Sequence[str]) -> Column:
-    """Replace dots inside listed abbreviations and between digits by a mask
-    character, in a single regex pass."""
-    return F.regexp_replace(text, non_terminal_dot_pattern(abbreviations), _MASK)
+def sentence_piece_pattern(abbreviations: Sequence[str]) -> str:
+    """A maximal run of characters other than line feed and sentence-ending
+    ``.!?`` (a dot meeting the condition above does not end a sentence),
+    followed by the run of sentence-ending ``.!?`` right after it.  The
+    engine only evaluates the lookarounds at dots."""
+    cond = non_terminal_dot_condition(abbreviations)
+    return rf"(?:[^.!?\n]|\.{cond})+(?:[!?]|\.(?!{cond}))*"
 
 
 def document_table(df: DataFrame, text_col: str = "body") -> DataFrame:
@@ -82,14 +82,8 @@ def sentence_table(docs: DataFrame, abbreviations: Sequence[str] = DEFAULT_ABBRE
     and line feed, plus the run of ``.!?`` right after it, trimmed; pieces
     without a letter or digit are dropped.  Columns in ``keep`` are carried.
     """
-    masked = mask_non_terminal_dots(F.col(text_col), abbreviations)
-    pieces = F.regexp_extract_all(masked, F.lit(_PIECE), 0)
-    cleaned = F.transform(
-        pieces,
-        lambda p: F.regexp_replace(
-            F.regexp_replace(p, _MASK, "."), rf"(?U)^{_WS}+|{_WS}+$", ""
-        ),
-    )
+    pieces = F.regexp_extract_all(F.col(text_col), F.lit(sentence_piece_pattern(abbreviations)), 0)
+    cleaned = F.transform(pieces, lambda p: F.regexp_replace(p, rf"(?U)^{_WS}+|{_WS}+$", ""))
     kept = F.filter(cleaned, lambda s: s.rlike(r"[\p{L}\p{N}]"))
     return docs.select(id_col, *keep, F.posexplode(kept).alias("sentence_no", "sentence"))
 

@@ -143,3 +143,14 @@ def test_author_sentiment_profile_counts_labels(spark, odd):
         assert r["negative"] == sum(t[7] == "negative" for t in mine)
         assert r["pairs"] == len({(t[3], t[4]) for t in mine})
         assert abs(r["positive_share"] - r["positive"] / r["labels"]) < 1e-12
+
+
+def test_sentences_keep_every_character(spark):
+    # Made-up texts holding a Unicode non-character and other rare code points.
+    texts = ["a\uffffb. Dr.\uffff x!", "\ufffe. 1.5\uffff2.3?", "x.\uffff.y"]
+    docs = _docs(spark, texts)
+    got = {}
+    for r in S.sentence_table(docs).collect():
+        got.setdefault(r["text_id"], []).append((r["sentence_no"], r["sentence"]))
+    for i, t in enumerate(texts):
+        assert [s for _, s in sorted(got.get(str(i), []))] == T.sentences(t)
