@@ -155,6 +155,13 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("feature", "weight")
 
 
+def annotate_with_saved_model(spark: SparkSession, df: DataFrame, model_path: str,
+                              text_col: str = "text") -> DataFrame:
+    """``df`` with the label array of its text under a model saved with
+    ``save_model``."""
+    return S.annotate_sentiment(df, load_model(spark, model_path), text_col=text_col)
+
+
 def retrain_and_label_job(spark: SparkSession, tables_dir: str,
                           model_path: str | None = None) -> DataFrame:
     """Train weights from the examples, save and reload them, then label

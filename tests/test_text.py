@@ -154,3 +154,15 @@ def test_sentences_keep_every_character(spark):
         got.setdefault(r["text_id"], []).append((r["sentence_no"], r["sentence"]))
     for i, t in enumerate(texts):
         assert [s for _, s in sorted(got.get(str(i), []))] == T.sentences(t)
+
+
+def test_saved_model_round_trip(spark, odd):
+    from mentionlab.session import scratch_path
+
+    path = scratch_path(spark, "model")
+    weights = text.sentiment_weights_job(spark, odd)
+    text.save_model(weights, path)
+    comments = spark.read.parquet(f"{odd}/comments.parquet").select("id", "body")
+    direct = S.annotate_sentiment(comments, weights.select("feature", "weight"), text_col="body")
+    saved = text.annotate_with_saved_model(spark, comments, path, text_col="body")
+    assert sorted(rows_of(direct), key=repr) == sorted(rows_of(saved), key=repr)
