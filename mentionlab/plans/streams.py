@@ -49,7 +49,10 @@ def stream_leaderboards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     SC.stream_author_scores(_stream(spark, tables_dir), read_catalog(spark, tables_dir),
                             scratch_path(spark, "stream-scores"),
                             scratch_path(spark, "stream-scores-ckpt"), leaderboards=boards)
-    return _ints(spark.read.parquet(boards), LEADERBOARD_COLUMNS)
+    # Slice columns are partition folders; read them back as declared, never
+    # inferred from the folder names.
+    schema = "author string, score bigint, rank int, year int, month int, brand string, product string"
+    return _ints(spark.read.schema(schema).parquet(boards), LEADERBOARD_COLUMNS)
 
 
 def stream_quality_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,12 @@ from mentionlab.operators import clean as C
 from mentionlab.operators import mentions as M
 from mentionlab.operators import reports as R
 from mentionlab.functions.time import epoch_seconds
+from mentionlab.operators.sizing import broadcast_if_small
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, KEY, RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
 from mentionlab.session import checkpoint_root, ship_package
 
+SLICE = ["year", "month", "brand", "product"]
+
 
 def _as_stream_path(spark: SparkSession, path: str, fmt: str) -> tuple[str, str | None]:
     """A file source streams a folder; a single-file table is streamed
@@ -144,7 +147,7 @@ def stream_author_scores(stream: DataFrame, catalog: DataFrame, target: str, che
     The running sums live in the streaming state (checkpointed); every
     micro-batch upserts the changed totals into ``target``, partitioned by
     year and month.  No row is dropped for lateness.  With ``leaderboards``
-    the top ``n`` of every touched month is recomputed and replaced too."""
+    the top ``n`` of every touched slice is recomputed and replaced too."""
     mentions = M.find_mentions(C.clean_comments(stream), catalog)
     totals = mentions.groupBy(*KEY).agg(F.sum("score").alias("score")).select(*AUTHOR_SCORE_COLUMNS)
 
@@ -152,20 +155,25 @@ def stream_author_scores(stream: DataFrame, catalog: DataFrame, target: str, che
         batch = batch.persist()
         upsert_by_key(batch, target, KEY, ["year", "month"])
         if leaderboards is not None:
+            touched = batch.select(*SLICE).distinct().where(
+                F.col("year").isNotNull() & F.col("month").isNotNull()).persist()
             months = [(r["year"], r["month"]) for r in
-                      batch.select("year", "month").distinct().collect()
-                      if r["year"] is not None and r["month"] is not None]
+                      touched.select("year", "month").distinct().collect()]
             if months:
-                cond = None
+                in_months = None
                 for y, m in months:
                     term = (F.col("year") == y) & (F.col("month") == m)
-                    cond = term if cond is None else cond | term
-                stored = batch.sparkSession.read.parquet(target).where(cond).select(
-                    *[F.col(c).cast("int") if c in ("year", "month") else F.col(c)
-                      for c in AUTHOR_SCORE_COLUMNS])
+                    in_months = term if in_months is None else in_months | term
+                # Only the touched months' partitions are read, only the
+                # touched slices are kept, and only those slices are replaced.
+                stored = (batch.sparkSession.read.parquet(target).where(in_months)
+                          .select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c)
+                                    for c in AUTHOR_SCORE_COLUMNS])
+                          .join(broadcast_if_small(touched), SLICE, "left_semi"))
                 boards = R.leaderboards_all_slices(stored, n).checkpoint()
                 (boards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("year", "month").parquet(leaderboards))
+                 .partitionBy(*SLICE).parquet(leaderboards))
+            touched.unpersist()
         batch.unpersist()
 
     return _foreach_upsert(totals, checkpoint, handle)
