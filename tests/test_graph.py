@@ -42,8 +42,10 @@ def _author_edges(tables):
     return rows, [n[0] for n in nodes]
 
 
-def test_components_match_union_find(spark, sf001):
-    edges, nodes = _author_edges(sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_components_match_union_find(spark, request, which):
+    tables = request.getfixturevalue(which)
+    edges, nodes = _author_edges(tables)
     parent = {n: n for n in nodes}
 
     def find(x):
@@ -61,7 +63,7 @@ def test_components_match_union_find(spark, sf001):
         members.setdefault(find(n), []).append(n)
     want = {n: (min(m), len(m)) for m in members.values() for n in m}
     got = {r["author"]: (r["component"], r["size"])
-           for r in graph.author_reply_components_job(spark, sf001).collect()}
+           for r in graph.author_reply_components_job(spark, tables).collect()}
     assert got == want
 
 
