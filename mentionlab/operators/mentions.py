@@ -20,7 +20,6 @@ import importlib.util
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -29,6 +28,11 @@ from mentionlab.functions.text import community_slug
 from mentionlab.schemas import MENTION_COLUMNS
 from mentionlab.session import checkpoint_root, ship_package
 
+try:
+    import pandas as pd
+except ImportError:
+    pd = None
+
 # Communities where every tracked pair counts, besides each pair's own slugs.
 GENERAL_COMMUNITIES = ("gadgets", "technology")
 
@@ -85,7 +89,7 @@ def automaton_matcher(pairs: Sequence[tuple[str, str]]):
 
 
 def _automaton_available() -> bool:
-    return importlib.util.find_spec("ahocorasick") is not None
+    return pd is not None and importlib.util.find_spec("ahocorasick") is not None
 
 
 def with_slugs(catalog: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +43,8 @@ def _misra_gries(capacity: int):
     A row with a null item carries the partition's row count."""
 
     def summarize(batches):
+        import pandas as pd
+
         counts = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:

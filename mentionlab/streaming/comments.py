@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -204,6 +203,8 @@ def _close_months(key, pdfs, state):
     """Sum one K's rows until the watermark passes the end of its month,
     then emit the total once and forget the key.  Rows arriving for a month
     the watermark has already passed are dropped."""
+    import pandas as pd
+
     watermark = state.getCurrentWatermarkMs()
     if state.hasTimedOut:
         score, rows, _ = state.get
