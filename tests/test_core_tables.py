@@ -45,3 +45,17 @@ def test_ordered_matches_sql(spark, request, which, name, job, sql):
     n = assert_same_bag(job(spark, tables), tables, sql, ordered=True)
     if which == "sf001":
         assert n > 0
+
+
+def test_split_valid_matches_reasons(spark, odd):
+    from pyspark.sql import functions as F
+
+    from mentionlab.operators.clean import split_valid
+    from mentionlab.plans.tables import read_comments
+
+    raw = read_comments(spark, odd)
+    valid, quarantine = split_valid(raw)
+    reasons = core.validate_comments_job(spark, odd)
+    assert valid.count() == reasons.where(F.col("reason").isNull()).count()
+    assert quarantine.count() == reasons.where(F.col("reason").isNotNull()).count()
+    assert valid.count() + quarantine.count() == raw.count()

@@ -25,3 +25,10 @@ def test_stored_reports_match_direct(spark, sf001):
     plan = buf.getvalue()
     assert "PartitionFilters" in plan and "year" in plan.split("PartitionFilters")[1].split("\n")[0]
     assert "EqualTo(brand,Norvik)" in plan
+    brands = [r["brand"] for r in dashboard.brand_options(spark, target).collect()]
+    assert brands == sorted(brands) and "Norvik" in brands
+    from mentionlab.sources.tables import create_table_as, table_exists
+    name = "dash_scores_check"
+    assert not table_exists(spark, name)
+    create_table_as(dashboard.stored_scores(spark, target), name, scratch_path(spark, name))
+    assert table_exists(spark, name)
