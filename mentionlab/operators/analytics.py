@@ -206,7 +206,7 @@ def bot_share(scores: DataFrame) -> DataFrame:
         _dated(scores).groupBy(*SLICE)
         .agg(F.count(F.lit(1)).alias("authors"), F.sum("score").alias("total"),
              F.max("score").alias("top_score"))
-        .withColumn("top_share", (F.col("top_score") / F.col("total")).cast("double"))
+        .withColumn("top_share", F.try_divide(F.col("top_score"), F.col("total")).cast("double"))
     )
 
 

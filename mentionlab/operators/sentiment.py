@@ -415,10 +415,15 @@ def evaluate_weights(examples: DataFrame, test_modulus: int = 5, min_count: int
     is_test = F.pmod(F.col("text_id"), F.lit(test_modulus)) == 0
     weights = sentiment_weights(usable.where(~is_test), min_count, abbreviations)
     predicted = predict_majority(usable.where(is_test), weights, abbreviations=abbreviations)
+    scored = predicted.groupBy(F.col("label")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+    # Both true labels always get a row, with zero counts when no test row
+    # carries that label.
+    labels = examples.sparkSession.createDataFrame([(POSITIVE,), (NEGATIVE,)], "label string")
     return (
-        predicted.groupBy(F.col("label"))
-        .agg(F.count(F.lit(1)).alias("n"),
-             F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
-        .select("label", "n", "correct",
-                (F.col("correct") / F.col("n")).cast("double").alias("accuracy"))
+        labels.join(scored, "label", "left")
+        .select("label", F.coalesce("n", F.lit(0)).alias("n"),
+                F.coalesce("correct", F.lit(0)).alias("correct"))
+        .withColumn("accuracy", F.try_divide(F.col("correct"), F.col("n")).cast("double"))
     )

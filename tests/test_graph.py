@@ -67,8 +67,10 @@ def test_components_match_union_find(spark, request, which):
     assert got == want
 
 
-def test_rank_is_stationary(spark, sf001):
-    edges, _ = _author_edges(sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rank_is_stationary(spark, request, which):
+    tables = request.getfixturevalue(which)
+    edges, _ = _author_edges(tables)
     w = {}
     for a, b in edges:
         w[(a, b)] = w.get((a, b), 0) + 1
@@ -87,7 +89,7 @@ def test_rank_is_stationary(spark, sf001):
         rank = new
         if delta < 1e-14:
             break
-    got = {r["author"]: r["rank"] for r in graph.author_reply_rank_job(spark, sf001).collect()}
+    got = {r["author"]: r["rank"] for r in graph.author_reply_rank_job(spark, tables).collect()}
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:

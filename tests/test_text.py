@@ -166,3 +166,13 @@ def test_saved_model_round_trip(spark, odd):
     direct = S.annotate_sentiment(comments, weights.select("feature", "weight"), text_col="body")
     saved = text.annotate_with_saved_model(spark, comments, path, text_col="body")
     assert sorted(rows_of(direct), key=repr) == sorted(rows_of(saved), key=repr)
+
+
+def test_evaluation_reports_both_labels_without_test_rows(spark):
+    from mentionlab.operators.sentiment import evaluate_weights
+
+    # Made-up labelled texts; no text_id is a multiple of 5, so nothing is held out.
+    rows = [(1, "great phone", "positive"), (2, "awful phone", "negative"), (3, "fine", None)]
+    ex = spark.createDataFrame(rows, "text_id long, text string, label string")
+    got = {r["label"]: (r["n"], r["correct"], r["accuracy"]) for r in evaluate_weights(ex).collect()}
+    assert got == {"positive": (0, 0, None), "negative": (0, 0, None)}
