@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlab.llm.blocks import by_part, in_order, packed, part_count, text_blocks, unpacked
-from mentionlab.llm.words import mix, pieces, utf8
+from mentionlab.llm.words import PIECE_BYTES, mix, pieces, utf8
 from mentionlab.session import ship_package
 
 LENGTH = 50
@@ -36,7 +36,7 @@ TRIGGER = 24
 _REACH = LENGTH - TRIGGER + 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _LAST_ID = np.iinfo(np.int64).max
-_SORTED_STRINGS = 1 << 20
+_SORTED_STRINGS = 1 << 17
 
 
 def _power(n: int) -> np.uint64:
@@ -216,13 +216,18 @@ def _covered(key: tuple[pa.Scalar, ...], phrases: pa.Table) -> pa.Table:
 
 def _identities(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each phrase's trigger, and of the whole phrase."""
-    place = _ranges(np.zeros(len(at), np.int64), sizes)
+    triggers, wholes = [], []
+    values = mix(np.arange(1, 257, dtype=np.uint64))
     powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * LENGTH, _STEP)]), dtype=np.uint64)
-    values = mix(np.arange(1, 257, dtype=np.uint64))[data] * powers[place]
-    whole = mix(np.add.reduceat(values, at) + sizes.astype(np.uint64))
-    starts = np.append(at, len(data))
-    first, _, hashes = _phrases(data, starts)
-    return hashes[np.searchsorted(first, at)], whole
+    step = PIECE_BYTES // LENGTH
+    for low in range(0, len(at), step):
+        size, start = sizes[low:low + step], at[low:low + step] - at[low]
+        piece = data[at[low]:at[low] + size.sum()]
+        place = _ranges(np.zeros(len(size), np.int64), size)
+        wholes.append(mix(np.add.reduceat(values[piece] * powers[place], start) + size.astype(np.uint64)))
+        first, _, hashes = _phrases(piece, np.append(start, len(piece)))
+        triggers.append(hashes[np.searchsorted(first, start)])
+    return np.concatenate(triggers), np.concatenate(wholes)
 
 
 def _cut(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
