@@ -34,6 +34,21 @@ def in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
+def _nullable(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_struct(kind):
+        return pa.struct([pa.field(x.name, _nullable(x.type)) for x in kind])
+    if pa.types.is_list(kind):
+        return pa.list_(_nullable(kind.value_type))
+    if pa.types.is_map(kind):
+        return pa.map_(_nullable(kind.key_type), _nullable(kind.item_type))
+    return kind
+
+
+def rest_of(block: pa.Table) -> pa.ChunkedArray:
+    """The block's other columns, in the type that Spark reads back."""
+    return block["rest"].cast(_nullable(block["rest"].type))
+
+
 def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that groups 64-bit keys by part, and where each part starts in it (and the last ends)."""
     part = (keys % np.uint64(parts)).astype(np.uint32 if parts > 65_535 else np.uint16)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlab.llm.blocks import by_part, in_order, packed, part_count, text_blocks, unpacked
+from mentionlab.llm.blocks import by_part, in_order, packed, part_count, rest_of, text_blocks, unpacked
 from mentionlab.llm.words import PIECE_BYTES, mix, pieces, utf8
 from mentionlab.session import ship_package
 
@@ -258,7 +258,7 @@ def _cut(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.T
         total = np.concatenate([[0], np.cumsum(~gone)])
         kept.append(packed([data[~gone]], total[begins])[0])
     joined = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (removed, spans)]
-    return pa.table([block["doc_id"], pa.chunked_array(kept, pa.binary()), *map(pa.array, joined), block["rest"]],
+    return pa.table([block["doc_id"], pa.chunked_array(kept, pa.binary()), *map(pa.array, joined), rest_of(block)],
                     ["doc_id", "kept", "n_removed", "n_spans", "rest"])
 
 
