@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 
 def part_count(spark: SparkSession) -> int:
-    """Blocks of texts, and parts of the key space: two for each shuffle partition."""
+    """Parts of the key space: two for each shuffle partition."""
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
+def text_blocks(docs: DataFrame, per_partition: int = 1) -> DataFrame:
     """Rows (block, doc_id, text, rest); ``rest`` has the other columns, whatever their names."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*others) if others else F.lit(None).cast("boolean")
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(part_count(docs.sparkSession))).cast("int")
+    blocks = per_partition * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     return docs.select(block.alias("block"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
 
 
@@ -71,3 +72,14 @@ def unpacked(column: pa.ChunkedArray | pa.Array, dtype: str | type) -> tuple[np.
     """All values of a binary column end to end, and how many each row has."""
     rows = [np.frombuffer(x.as_buffer(), dtype) for x in column]
     return (np.concatenate(rows) if rows else np.empty(0, dtype)), np.array([len(x) for x in rows], np.int64)
+
+
+def packed_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like ``packed`` for 64-bit counts, but first all lowest bytes, then the next: small counts compress well."""
+    planes = counts.astype("<u8").view(np.uint8).reshape(-1, 8)
+    return pa.array([planes[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
+
+def unpacked_counts(column: pa.ChunkedArray) -> np.ndarray:
+    rows = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in column]
+    return np.ascontiguousarray(np.concatenate(rows)).view("<u8").ravel() if rows else np.empty(0, np.uint64)

@@ -270,7 +270,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     parts = part_count(spark)
-    blocks = text_blocks(docs)
+    blocks = text_blocks(docs, per_partition=2)
     texts = blocks.groupBy("block")
     asked = texts.applyInArrow(_triggers(parts), "block int, part int, triggers binary")
     answers = asked.groupBy("part").applyInArrow(_repeated, "block int, part int, repeats binary")
