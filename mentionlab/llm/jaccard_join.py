@@ -111,22 +111,21 @@ def _compared(percent: int):
         names = chunk["set"].to_pylist()
         size, pivot, held = (chunk[c].to_numpy().astype(np.int64) for c in ("size", "pivot_size", "overlap"))
         elements = [np.sort(np.frombuffer(x.as_buffer(), np.uint64)) for x in chunk["elements"]]
-        linked = chunk["linked"].to_numpy()
+        # Rows of one class have one number; links within a class add nothing and are not looked for.
+        numbers = {name: k + 1 for k, name in enumerate(dict.fromkeys(names))}
+        group = np.where(chunk["linked"].to_numpy(), 0, [numbers[name] for name in names])
         found = []
         for i in open_rows:
             need = _least_overlap(size[i], size[others], percent)
             most = np.minimum(held[i], held[others]) + np.minimum(size[i] - held[i], size[others] - held[others])
             surely = held[i] + held[others] - pivot[i] >= need
-            candidates = others[(most >= need) & np.array([names[j] != names[i] for j in others])]
-            sure = dict(zip(others.tolist(), surely.tolist()))
-            wanted = dict(zip(others.tolist(), need.tolist()))
-            joined = False  # one link to the pivot's class joins it; its other members add nothing
-            for j in candidates.tolist():
-                if linked[j] and joined:
+            for k in np.flatnonzero((most >= need) & (group[others] != group[i])):
+                j = others[k]
+                if group[i] == group[j]:
                     continue
-                if sure[j] or len(np.intersect1d(elements[i], elements[j], assume_unique=True)) >= wanted[j]:
+                if surely[k] or len(np.intersect1d(elements[i], elements[j], assume_unique=True)) >= need[k]:
                     found.append((names[i], names[j]))
-                    joined |= bool(linked[j])
+                    group[group == group[j]] = group[i]
         return pa.table([pa.array([x for x, _ in found], pa.binary()), pa.array([x for _, x in found], pa.binary())],
                         ["a", "b"])
     return of
