@@ -6,32 +6,21 @@ the match is a nested-loop join with the catalog broadcast to every task: the
 comment side is never shuffled.  The catalog is collected once, bounded, to
 prove that it is small enough to broadcast.
 
-A nested loop costs comments times pairs, so a larger catalog is compiled
-into one Aho-Corasick automaton instead: each body is scanned once whatever
-the catalog size, inside an Arrow-batched pandas UDF that returns the matched
-pairs for Spark to explode.  Without the automaton library, or beyond its
-bound, the catalog is split into proven-small chunks broadcast in turn, so
-every pair is still matched.
+A catalog over the bound is split into chunks that are each proven small and
+broadcast in turn, so every pair is matched in the same way.
 """
 
 from __future__ import annotations
 
-import importlib.util
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from mentionlab.functions.text import community_slug
 from mentionlab.schemas import MENTION_COLUMNS
-from mentionlab.session import checkpoint_root, ship_package
-
-try:
-    import pandas as pd
-except ImportError:
-    pd = None
+from mentionlab.session import checkpoint_root
 
 # Communities where every tracked pair counts, besides each pair's own slugs.
 GENERAL_COMMUNITIES = ("gadgets", "technology")
@@ -40,57 +29,6 @@ GENERAL_COMMUNITIES = ("gadgets", "technology")
 # this keeps the broadcast well under a megabyte.
 MAX_BROADCAST_PAIRS = 20_000
 
-# Largest catalog compiled into one substring automaton shipped with the
-# tasks (a few tens of megabytes of names at most).
-MAX_AUTOMATON_PAIRS = 1_000_000
-
-PAIR_ARRAY_TYPE = "array<struct<brand:string,product:string>>"
-
-
-def automaton_matcher(pairs: Sequence[tuple[str, str]]):
-    """A pandas UDF giving, for each body, the catalog pairs whose brand and
-    product both occur in it as substrings.
-
-    All names are compiled into one Aho-Corasick automaton, so a body is
-    scanned once whatever the catalog size; overlapping occurrences count,
-    as with ``contains``.  The automaton is built once per Python worker."""
-    names = sorted({n for pair in pairs for n in pair})
-    position = {n: i for i, n in enumerate(names)}
-    products_of: dict[int, list[tuple[int, str, str]]] = {}
-    for brand, product in pairs:
-        products_of.setdefault(position[brand], []).append((position[product], brand, product))
-    built: list = []
-
-    def automaton():
-        if not built:
-            import ahocorasick
-
-            auto = ahocorasick.Automaton()
-            for i, name in enumerate(names):
-                auto.add_word(name, i)
-            auto.make_automaton()
-            built.append(auto)
-        return built[0]
-
-    @pandas_udf(PAIR_ARRAY_TYPE)
-    def match(bodies: pd.Series) -> pd.Series:
-        auto = automaton()
-        out = []
-        for body in bodies:
-            if body is None:
-                out.append([])
-                continue
-            found = {i for _, i in auto.iter(body)}
-            out.append([{"brand": b, "product": p}
-                        for i in found for (j, b, p) in products_of.get(i, ()) if j in found])
-        return pd.Series(out)
-
-    return match
-
-
-def _automaton_available() -> bool:
-    return pd is not None and importlib.util.find_spec("ahocorasick") is not None
-
 
 def with_slugs(catalog: DataFrame) -> DataFrame:
     """Add the community name each brand and product would have."""
@@ -118,8 +56,7 @@ def _community_filter(general: Sequence[str]):
 
 
 def _matched(clean: DataFrame, catalog: DataFrame, general: Sequence[str] | None,
-             max_pairs: int, prefilter: bool,
-             max_automaton_pairs: int = MAX_AUTOMATON_PAIRS) -> DataFrame:
+             max_pairs: int, prefilter: bool) -> DataFrame:
     pairs = with_slugs(catalog.select("brand", "product"))
     sample = pairs.limit(max_pairs + 1).collect()
     if len(sample) <= max_pairs:
@@ -132,16 +69,6 @@ def _matched(clean: DataFrame, catalog: DataFrame, general: Sequence[str] | None
             # accepts reach the join.
             comments = clean.where(F.col("subreddit").isin(*sorted(allowed)))
         return _match(comments, pairs, general)
-    if _automaton_available():
-        listed = catalog.select("brand", "product").limit(max_automaton_pairs + 1).collect()
-        if len(listed) <= max_automaton_pairs:
-            ship_package(clean.sparkSession)
-            match = automaton_matcher([(r["brand"], r["product"]) for r in listed])
-            found = clean.withColumn("_pairs", match(F.col("body")))
-            joined = found.select(*clean.columns, F.explode("_pairs").alias("_pair")).select(
-                *clean.columns, F.col("_pair.brand").alias("brand"),
-                F.col("_pair.product").alias("product"))
-            return joined.where(_community_filter(general)) if general is not None else joined
     n_pairs = pairs.count()
     n_chunks = math.ceil(2 * n_pairs / max_pairs)
     checkpoint_root(clean.sparkSession)
@@ -167,15 +94,13 @@ def _matched(clean: DataFrame, catalog: DataFrame, general: Sequence[str] | None
 
 
 def mention_join(clean: DataFrame, catalog: DataFrame,
-                 max_pairs: int = MAX_BROADCAST_PAIRS,
-                 max_automaton_pairs: int = MAX_AUTOMATON_PAIRS) -> DataFrame:
+                 max_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
     """Every clean comment row paired with every catalog pair it mentions.
 
     A comment matching several pairs gives several rows; repeated comment
     rows give repeated rows.  Columns: the clean columns plus brand, product.
     """
-    joined = _matched(clean, catalog, None, max_pairs, prefilter=False,
-                      max_automaton_pairs=max_automaton_pairs)
+    joined = _matched(clean, catalog, None, max_pairs, prefilter=False)
     return joined.select(*clean.columns, "brand", "product")
 
 
@@ -197,8 +122,7 @@ def project_mentions(df: DataFrame) -> DataFrame:
 def find_mentions(clean: DataFrame, catalog: DataFrame,
                   general: Sequence[str] = GENERAL_COMMUNITIES,
                   max_pairs: int = MAX_BROADCAST_PAIRS,
-                  extra_columns: Sequence[str] = (),
-                  max_automaton_pairs: int = MAX_AUTOMATON_PAIRS) -> DataFrame:
+                  extra_columns: Sequence[str] = ()) -> DataFrame:
     """The mention table every influence result builds on.
 
     Equal to ``project_mentions(filter_communities(mention_join(...)))``, but
@@ -206,8 +130,7 @@ def find_mentions(clean: DataFrame, catalog: DataFrame,
     the comment scan, so rows from other communities never reach the join.
     ``extra_columns`` carries further clean columns (such as a thread id).
     """
-    joined = _matched(clean, catalog, tuple(general), max_pairs, prefilter=True,
-                      max_automaton_pairs=max_automaton_pairs)
+    joined = _matched(clean, catalog, tuple(general), max_pairs, prefilter=True)
     return joined.select(
         "year", "month", "author", F.col("body").alias("text"), "score", "brand", "product",
         *extra_columns,

@@ -8,6 +8,8 @@ so an upsert rewrites only the buckets its new rows touch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -20,19 +22,20 @@ _OLDEST = -(2 ** 63)
 BUCKET_COLUMN = "id_bucket"
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per non-null id: the row with the greatest ``retrieved_on``
-    (null is older than any value).  Rows tied there are compared on all
+def latest_versions(raw: DataFrame,
+                    columns: Sequence[str] = RAW_COMMENT_COLUMNS) -> DataFrame:
+    """One row per non-null id with the given columns: the row with the greatest ``retrieved_on``
+    (null is older than any value).  Rows tied there are compared on these
     columns, so the choice is deterministic.  The reduction is a partial
     aggregate, so repeated ids collapse before the shuffle."""
     newest = F.max(F.struct(
         F.coalesce(F.col("retrieved_on"), F.lit(_OLDEST)).alias("_r"),
-        F.struct(*RAW_COMMENT_COLUMNS).alias("_row"),
+        F.struct(*columns).alias("_row"),
     ))
     return (
         raw.where(F.col("id").isNotNull())
         .groupBy("id").agg(newest.alias("_m"))
-        .select(*[F.col("_m._row")[c].alias(c) for c in RAW_COMMENT_COLUMNS])
+        .select(*[F.col("_m._row")[c].alias(c) for c in columns])
     )
 
 

@@ -55,9 +55,10 @@ def sentence_piece_pattern(abbreviations: Sequence[str]) -> str:
     """A maximal run of characters other than line feed and sentence-ending
     ``.!?`` (a dot meeting the condition above does not end a sentence),
     followed by the run of sentence-ending ``.!?`` right after it.  The
-    engine only evaluates the lookarounds at dots."""
+    engine only evaluates the lookarounds at dots.  Both runs are possessive:
+    they never need to give characters back, and so a long one takes no stack."""
     cond = non_terminal_dot_condition(abbreviations)
-    return rf"(?:[^.!?\n]|\.{cond})+(?:[!?]|\.(?!{cond}))*"
+    return rf"(?:[^.!?\n]|\.{cond})++(?:[!?]|\.(?!{cond}))*+"
 
 
 def document_table(df: DataFrame, text_col: str = "body") -> DataFrame:
@@ -124,7 +125,7 @@ def sentence_features(tokens: DataFrame, id_col: str = "text_id",
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     t = tokens.withColumns({
         "_neg": is_negator(F.col(term_col)).cast("int"),
-        "_close": F.col(token_col).rlike("[,;:]$"),
+        "_close": F.col(token_col).rlike(r"[,;:]\z"),
     })
     # Negators up to each token, and up to the last clause-closing token
     # before it; both windows share one ordering, so one sort serves both.

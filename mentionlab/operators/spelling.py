@@ -38,7 +38,9 @@ def spelling_corrections(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
         words.select("word", "frequency", F.explode(F.expr(_keys_sql("word"))).alias("key"))
     )
     known = broadcast_if_small(words.select(F.col("word").alias("token")))
-    unknown = (distinct.where(F.char_length("token") >= MIN_CORRECTED_LENGTH)
+    # A longer token is more than one edit away from every word.
+    longest = words.agg(F.max(F.char_length("word"))).first()[0] or 0
+    unknown = (distinct.where(F.char_length("token").between(MIN_CORRECTED_LENGTH, longest + 1))
                .join(known, "token", "left_anti"))
     candidates = (
         unknown.select("token", F.explode(F.expr(_keys_sql("token"))).alias("key"))

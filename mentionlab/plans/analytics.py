@@ -281,8 +281,12 @@ def recrawl_upsert_job(spark: SparkSession, tables_dir: str,
     return RC.read_current(spark, path)
 
 
+# All that cleaning, matching and scoring need of a comment.
+SCORED_COLUMNS = ("id", "author", "body", "created_utc", "distinguished", "score", "subreddit")
+
+
 def current_author_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author totals over the current comment versions."""
-    current = RC.latest_versions(read_comments(spark, tables_dir))
+    current = RC.latest_versions(read_comments(spark, tables_dir), SCORED_COLUMNS)
     mentions = M.find_mentions(C.clean_comments(current), read_catalog(spark, tables_dir))
     return I.author_scores(mentions)

@@ -48,7 +48,8 @@ def read_result(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
 
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    (df.write.mode("overwrite")
+    # One file for each month, or more where a month is large.
+    (df.hint("rebalance", *PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(*PARTITIONS)
      .parquet(path))
@@ -96,23 +97,11 @@ def _month_filter(year: int, month: int):
     return (F.col("year") == year) & (F.col("month") == month)
 
 
-def _neighbour_months(year: int, month: int, tz: str) -> list[str]:
-    index = year * 12 + month - 1
-    span = [index] if tz == "UTC" else [index - 1, index, index + 1]
-    return [f"{i // 12:04d}-{i % 12 + 1:02d}" for i in span]
-
-
-def _drop_month(spark: SparkSession, path: str, columns: Sequence[str], year: int,
-                month: int) -> None:
-    """Rewrite a stored table without one month.  The kept rows are
-    checkpointed first, so the rewrite never reads the files it replaces."""
-    try:
-        stored = read_result(spark, path, columns)
-    except Exception:
-        return
-    kept = stored.where(~_month_filter(year, month) | F.col("year").isNull()
-                        | F.col("month").isNull()).checkpoint()
-    _write(kept, path, dynamic=False)
+def _replace_month(df: DataFrame, path: str, year: int, month: int) -> None:
+    """Replace one month of a stored table, with no rows if it has none now;
+    the files of all other months stay as they are."""
+    (df.drop(*PARTITIONS).coalesce(1) if df.isEmpty() else df.drop(*PARTITIONS)).write.mode(
+        "overwrite").parquet(f"{path}/year={year}/month={month}")
 
 
 def rerun_month(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights: DataFrame,
@@ -120,28 +109,16 @@ def rerun_month(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights
                 general: Sequence[str] = M.GENERAL_COMMUNITIES) -> DataFrame:
     """Recompute one reporting month of the stored tables from all raw rows.
 
-    Only that month's partitions are replaced (dynamic partition overwrite);
-    a month that now has no mentions is removed from all three tables.  When
-    the raw table carries ``archive_month``, only the archives that can hold
-    the month are read (its neighbours too outside UTC).  Returns the new
+    Only that month's partition of each table is replaced; it has no rows if
+    the month now has no mentions.  A row belongs to the month it was written
+    in, whichever archive holds it, so all archives are read.  Returns the new
     master rows of the month."""
     checkpoint_root(spark)
-    if "archive_month" in raw.columns:
-        raw = raw.where(F.col("archive_month").isin(*_neighbour_months(year, month, tz)))
-    scores, top = _results(raw, catalog, weights, tz, above, general, (year, month))
+    scores, top = (rows.checkpoint() for rows in
+                   _results(raw, catalog, weights, tz, above, general, (year, month)))
     paths = {n: table_dir(target, n) for n in (SCORES, TOP, MASTER)}
-    if scores.limit(1).count() == 0:
-        for name, cols in ((SCORES, AUTHOR_SCORE_COLUMNS), (TOP, TOP_COMMENT_COLUMNS),
-                           (MASTER, MASTER_COLUMNS)):
-            _drop_month(spark, paths[name], cols, year, month)
-    else:
-        _write(scores, paths[SCORES], dynamic=True)
-        _write(top, paths[TOP], dynamic=True)
-        month_scores = read_result(spark, paths[SCORES], AUTHOR_SCORE_COLUMNS).where(
-            _month_filter(year, month))
-        month_top = read_result(spark, paths[TOP], TOP_COMMENT_COLUMNS).where(
-            _month_filter(year, month))
-        _write(I.master_join(month_top, month_scores), paths[MASTER], dynamic=True)
+    for name, rows in ((SCORES, scores), (TOP, top), (MASTER, I.master_join(top, scores))):
+        _replace_month(rows, paths[name], year, month)
     return read_result(spark, paths[MASTER], MASTER_COLUMNS).where(_month_filter(year, month))
 
 

@@ -38,11 +38,15 @@ FROM cur LEFT JOIN d ON cur.id = d.id
 """
 
 
+# All that a reply graph needs of a comment.
+REPLY_COLUMNS = ("id", "link_id", "parent_id", "author")
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current versions, checkpointed: every graph job reads them twice
     (as replies and as the comments replied to)."""
     checkpoint_root(spark)
-    return latest_versions(read_comments(spark, tables_dir)).checkpoint()
+    return latest_versions(read_comments(spark, tables_dir), REPLY_COLUMNS).checkpoint()
 
 
 def replies_received_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Texts come from the comments table; weights come from the stored
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlab.operators import influence as I
@@ -82,11 +82,14 @@ def word_level_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.word_level_sentiment(_best(spark, tables_dir), read_model(spark, tables_dir))
 
 
-def master_rows(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
-    """Master rows; the mentions feed both sides, so they are checkpointed
-    once rather than matched twice."""
+def master_rows(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None,
+                only: Column | None = None) -> DataFrame:
+    """Master rows, of the mentions that ``only`` selects if given; the
+    mentions feed both sides, so they are checkpointed once rather than
+    matched twice."""
     checkpoint_root(spark)
-    mentions = mentions_from_tables(spark, tables_dir).checkpoint()
+    mentions = mentions_from_tables(spark, tables_dir)
+    mentions = (mentions if only is None else mentions.where(only)).checkpoint()
     model = read_model(spark, tables_dir) if weights is None else weights
     top = S.best_comment_sentiment(I.best_comments(mentions), model)
     return I.master_join(top, I.author_scores(mentions))
@@ -101,7 +104,9 @@ def comment_report_job(spark: SparkSession, tables_dir: str, brand: str = "Norvi
                        product: str = "Pulse", year: int = 2018, month: int = 6,
                        n: int = 10) -> DataFrame:
     """Ten best-comment rows of a slice with sentiment, by author total."""
-    return R.comment_report(master_rows(spark, tables_dir), brand, product, year, month, n)
+    in_slice = ((F.col("brand") == brand) & (F.col("product") == product)
+                & (F.col("year") == year) & (F.col("month") == month))
+    return R.comment_report(master_rows(spark, tables_dir, only=in_slice), brand, product, year, month, n)
 
 
 def mention_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:

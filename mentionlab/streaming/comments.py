@@ -222,6 +222,12 @@ def _close_months(key, pdfs, state):
         rows += len(pdf)
     if month_end is None or (rows == 0 and not state.exists):
         return
+    if month_end <= watermark:
+        # Late rows met a month that has just closed: its total is due now.
+        state.remove()
+        yield pd.DataFrame([[*key, score, rows]],
+                           columns=["year", "month", "author", "brand", "product", "score", "rows"])
+        return
     state.update((score, rows, month_end))
     state.setTimeoutTimestamp(month_end)
 

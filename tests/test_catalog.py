@@ -11,7 +11,7 @@ from mentionlab.sources.catalog import catalog_load
 from tests.oracle import assert_same_bag, rows_of
 
 
-def test_large_catalog_is_matched_by_automaton(spark, sf001):
+def test_large_catalog_is_matched_in_chunks(spark, sf001):
     clean = C.clean_comments(read_comments(spark, sf001))
     catalog = read_catalog(spark, sf001)
     matched = M.find_mentions(clean, catalog, max_pairs=3)
@@ -20,26 +20,26 @@ def test_large_catalog_is_matched_by_automaton(spark, sf001):
     assert_same_bag(joined, sf001, core.MENTION_JOIN_SQL)
 
 
-def test_catalog_beyond_automaton_bound_is_matched_in_chunks(spark, odd):
+def test_large_catalog_in_chunks_on_odd_rows(spark, odd):
     clean = C.clean_comments(read_comments(spark, odd))
     catalog = read_catalog(spark, odd)
-    chunked = M.find_mentions(clean, catalog, max_pairs=3, max_automaton_pairs=2)
+    chunked = M.find_mentions(clean, catalog, max_pairs=3)
     assert_same_bag(chunked, odd, core.FIND_MENTIONS_SQL)
-    joined = M.mention_join(clean, catalog, max_pairs=2, max_automaton_pairs=1)
+    joined = M.mention_join(clean, catalog, max_pairs=2)
     assert_same_bag(joined, odd, core.MENTION_JOIN_SQL)
 
 
-def test_automaton_finds_overlapping_names(spark):
-    # Made-up names that overlap and nest inside each other.
-    pairs = [("Quell", "Q5"), ("Quell", "Q50"), ("Norvik", "Norvik Hub"), ("Café Nube", "Brew")]
-    match = M.automaton_matcher(pairs)
-    bodies = spark.createDataFrame(
-        [("Quell Q50 beats Q5",), ("Norvik Hub",), ("café nube Brew",), (None,), ("QuellQ5",)],
-        "body string")
-    got = [sorted((p["brand"], p["product"]) for p in r[0])
-           for r in bodies.select(match("body")).collect()]
-    assert got == [[("Quell", "Q5"), ("Quell", "Q50")], [("Norvik", "Norvik Hub")], [], [],
-                   [("Quell", "Q5")]]
+def test_chunks_match_blank_null_and_repeated_names_alike(spark):
+    # Made-up catalog rows as they come before normalisation.
+    catalog = spark.createDataFrame(
+        [("Quell", "Q5"), ("Quell", "Q50"), ("Quell", "Q5"), ("", "Q5"), (None, "Q5"), ("Norvik", None)],
+        "brand string, product string")
+    clean = spark.createDataFrame(
+        [(1, "Quell Q50 beats Q5", "gadgets"), (2, "Norvik Hub", "gadgets"), (3, None, "gadgets")],
+        "id int, body string, subreddit string")
+    whole = rows_of(M.mention_join(clean, catalog))
+    assert len(whole) == 4
+    assert rows_of(M.mention_join(clean, catalog, max_pairs=1)) == whole
 
 
 def test_csv_catalog(spark, odd):

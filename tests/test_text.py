@@ -176,3 +176,21 @@ def test_evaluation_reports_both_labels_without_test_rows(spark):
     ex = spark.createDataFrame(rows, "text_id long, text string, label string")
     got = {r["label"]: (r["n"], r["correct"], r["accuracy"]) for r in evaluate_weights(ex).collect()}
     assert got == {"positive": (0, 0, None), "negative": (0, 0, None)}
+
+
+def test_long_texts_without_sentence_ends(spark):
+    # Made-up texts: no punctuation at all, and a run of dots after a letter.
+    docs = spark.createDataFrame([("word " * 40_000,), ("a" + "." * 100_000,)], "body string")
+    pieces = S.sentence_table(S.document_table(docs)).collect()
+    assert len(pieces) == 2
+
+
+def test_clause_closes_only_at_the_very_end_of_a_token(spark):
+    # Made-up tokens: the comma in the second sentence is followed by U+0085.
+    tokens = spark.createDataFrame(
+        [("a", 1, 1, "not", "not"), ("a", 1, 2, "so,", "so"), ("a", 1, 3, "good", "good"),
+         ("a", 2, 1, "not", "not"), ("a", 2, 2, "so,\u0085", "so"), ("a", 2, 3, "good", "good")],
+        "text_id string, sentence_no int, token_no int, token string, term string")
+    found = {(r["sentence_no"], r["token_no"]): r["feature"]
+             for r in S.sentence_features(tokens, "text_id").collect()}
+    assert (found[1, 3], found[2, 3]) == ("good", "not_good")
