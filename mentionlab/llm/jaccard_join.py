@@ -110,17 +110,28 @@ def _compared(percent: int):
         others = np.flatnonzero(~chunk["asks"].to_numpy())
         names = chunk["set"].to_pylist()
         size, pivot, held = (chunk[c].to_numpy().astype(np.int64) for c in ("size", "pivot_size", "overlap"))
-        elements = [np.sort(np.frombuffer(x.as_buffer(), np.uint64)) for x in chunk["elements"]]
+        elements = [np.frombuffer(x.as_buffer(), np.uint64) for x in chunk["elements"]]
+        # Only sets that share one of their first, rare shingles can be linked.
+        rare = [x[:len(x) - -(-percent * len(x) // 100) + 1] for x in elements]
+        elements = [np.sort(x) for x in elements]
+        listed = np.concatenate([rare[j] for j in others]) if len(others) else np.empty(0, np.uint64)
+        holder = np.repeat(np.arange(len(others)), [len(rare[j]) for j in others])
+        order = np.argsort(listed, kind="stable")
+        listed, holder = listed[order], holder[order]
         # Rows of one class have one number; links within a class add nothing and are not looked for.
         numbers = {name: k + 1 for k, name in enumerate(dict.fromkeys(names))}
         group = np.where(chunk["linked"].to_numpy(), 0, [numbers[name] for name in names])
         found = []
         for i in open_rows:
-            need = _least_overlap(size[i], size[others], percent)
-            most = np.minimum(held[i], held[others]) + np.minimum(size[i] - held[i], size[others] - held[others])
-            surely = held[i] + held[others] - pivot[i] >= need
-            for k in np.flatnonzero((most >= need) & (group[others] != group[i])):
-                j = others[k]
+            from_, to = (np.searchsorted(listed, rare[i], side) for side in ("left", "right"))
+            near = np.unique(np.concatenate([holder[a:b] for a, b in zip(from_, to)]))
+            near = near[group[others[near]] != group[i]]
+            sizes, shared = size[others[near]], held[others[near]]
+            need = _least_overlap(size[i], sizes, percent)
+            most = np.minimum(held[i], shared) + np.minimum(size[i] - held[i], sizes - shared)
+            surely = held[i] + shared - pivot[i] >= need
+            for k in np.flatnonzero(most >= need):
+                j = others[near[k]]
                 if group[i] == group[j]:
                     continue
                 if surely[k] or len(np.intersect1d(elements[i], elements[j], assume_unique=True)) >= need[k]:
