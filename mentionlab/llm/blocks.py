@@ -75,11 +75,20 @@ def unpacked(column: pa.ChunkedArray | pa.Array, dtype: str | type) -> tuple[np.
 
 
 def packed_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Like ``packed`` for 64-bit counts, but first all lowest bytes, then the next: small counts compress well."""
-    planes = counts.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return pa.array([planes[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-
-
-def unpacked_counts(column: pa.ChunkedArray) -> np.ndarray:
-    rows = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in column]
-    return np.ascontiguousarray(np.concatenate(rows)).view("<u8").ravel() if rows else np.empty(0, np.uint64)
+    """Like ``packed`` for counts, in as few bytes as a cut's largest one needs: all lowest bytes, then the next."""
+    counts, cuts = counts.astype("<u8"), []
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        width = -(-int(counts[start:end].max(initial=0)).bit_length() // 8)
+        cuts.append(counts[start:end].view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+    return pa.array(cuts, pa.binary())
+
+
+def unpacked_counts(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """All counts end to end; sizes: how many each row has."""
+    counts, start = np.zeros((int(sum(sizes)), 8), np.uint8), 0
+    for row, size in zip(column, sizes):
+        if size:
+            planes = np.frombuffer(row.as_buffer(), np.uint8).reshape(-1, size)
+            counts[start:start + size, :len(planes)] = planes.T
+        start += size
+    return counts.view("<u8").ravel()

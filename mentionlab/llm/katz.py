@@ -29,7 +29,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlab.llm.blocks import by_part, in_order, packed, part_count, rest_of, text_blocks, unpacked
+from mentionlab.llm.blocks import (
+    by_part,
+    in_order,
+    packed,
+    packed_counts,
+    part_count,
+    rest_of,
+    text_blocks,
+    unpacked,
+    unpacked_counts,
+)
 from mentionlab.llm.words import mix, pieces, words
 from mentionlab.session import ship_package
 
@@ -81,9 +91,9 @@ def _asked(kind: int, parts: int):
         order, bounds = by_part(keys, parts)
         # 40 bits beside the part tell the keys of one part apart.
         keys = keys[order] >> np.uint64(24)
-        columns = packed([keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8),
-                          counts[order].astype(np.uint32)], bounds)
-        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *columns],
+        columns = packed([keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8)], bounds)
+        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *columns,
+                         packed_counts(counts[order], bounds)],
                         ["block", "part", "low", "high", "counts"])
     return of
 
@@ -99,7 +109,7 @@ def _numbered(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 def _totals(kind: int, begin_part: int):
     def of(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
         distinct, number, first, bounds = _numbered(asked)
-        total = np.bincount(number, unpacked(asked["counts"], np.uint32)[0], len(distinct)).astype(np.int64)
+        total = np.bincount(number, unpacked_counts(asked["counts"], np.diff(bounds)), len(distinct)).astype(np.int64)
         # The lowest bit marks one entry of each key, so that sums over blocks take every key once.
         found = (total[number] << 1).astype(np.uint64)
         found[first] |= np.uint64(1)
@@ -108,7 +118,7 @@ def _totals(kind: int, begin_part: int):
         of_counts = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=_STATS)[1:DISCOUNTED + 2]
         stats = [int(total.sum()), int((total > 0).sum()), *of_counts.tolist()]
         n = len(asked)
-        return pa.table([asked["block"], pa.array([kind] * n, pa.int32()), asked["part"], *packed([found], bounds),
+        return pa.table([asked["block"], pa.array([kind] * n, pa.int32()), asked["part"], packed_counts(found, bounds),
                          pa.array([stats] + [None] * (n - 1), pa.list_(pa.int64()))],
                         ["block", "kind", "part", "found", "stats"])
     return of
@@ -137,10 +147,11 @@ class _Model:
         for kind, keys in ((_WORD, tokens.words), (_PAIR, tokens.pairs), (_CONTEXT, tokens.words)):
             if not (kinds == kind).any():
                 continue
-            order, _ = by_part(keys, parts)
+            order, bounds = by_part(keys, parts)
             rows = answers.filter(pa.array(kinds == kind)).sort_by("part")
             values = np.empty(len(keys), np.float32 if kind == _CONTEXT else np.uint64)
-            values[order] = unpacked(rows["found"], values.dtype)[0]
+            values[order] = (unpacked(rows["found"], np.float32)[0] if kind == _CONTEXT
+                             else unpacked_counts(rows["found"], np.diff(bounds)))
             self.found[kind] = values
             if kind == _WORD:
                 word = rows["stats"][0].as_py()
@@ -179,7 +190,7 @@ def _backoff(key: tuple[pa.Scalar, ...], asked: pa.Table, masses: pa.Table) -> p
     distinct, number, _, bounds = _numbered(asked)
     taken, lower = (np.bincount(number, unpacked(masses[name], np.float32)[0], len(distinct))
                     for name in ("taken", "lower"))
-    count = np.bincount(number, unpacked(asked["counts"], np.uint32)[0], len(distinct))
+    count = np.bincount(number, unpacked_counts(asked["counts"], np.diff(bounds)), len(distinct))
     full = taken > 1 - _NOTHING
     left = np.where(full, 1 / (count + 1), 1 - taken)
     # A negative weight says that count(h) is one higher.
@@ -225,7 +236,7 @@ def katz_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = part_count(spark)
+    parts = part_count(spark) // 2
     blocks = text_blocks(docs.withColumn("learn", F.coalesce("learn", F.lit(False))), per_partition=2)
     texts = blocks.groupBy("block")
     schema = "block int, part int, low binary, high binary, counts binary"
