@@ -16,7 +16,6 @@ from mentionlab.functions.time import (
     to_local_time,
     year_month,
 )
-from mentionlab.session import checkpoint_root
 
 TOMBSTONE = "[deleted]"
 COMMENT_COLUMNS = ["author", "body", "created_utc", "distinguished", "score", "subreddit"]
@@ -108,9 +107,7 @@ def write_validated(raw: DataFrame, valid_path: str, quarantine_path: str,
     """Write the valid raw rows (23 columns) and the quarantined rows (23
     columns plus ``reason``) to two Parquet tables, replacing what is there.
 
-    Each row's reason is computed once and the tagged rows are checkpointed,
-    so the two writes read the raw table only once between them."""
-    checkpoint_root(raw.sparkSession)
-    tagged = raw.withColumn("reason", validation_reason(tombstone, above)).checkpoint()
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    Each table is one filtered scan of ``raw``; no copy of it is made."""
+    valid, quarantine = split_valid(raw, tombstone, above)
+    valid.write.mode("overwrite").parquet(valid_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)

@@ -22,6 +22,7 @@ from mentionlab.operators import reports as R
 from mentionlab.operators.sizing import broadcast_if_small
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, KEY, RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
 from mentionlab.session import checkpoint_root, ship_package
+from mentionlab.sources.json_lines import parse_json_lines
 
 SLICE = ["year", "month", "brand", "product"]
 
@@ -43,15 +44,15 @@ def _as_stream_path(spark: SparkSession, path: str, fmt: str) -> tuple[str, str
 def read_comment_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Comment files under ``path`` as a stream with the fixed raw schema."""
-    reader = spark.readStream.schema(RAW_COMMENT_SCHEMA)
+    reader = spark.readStream
     path, base = _as_stream_path(spark, path, fmt)
     if base:
         reader = reader.option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "json":
-        reader = reader.option("mode", "PERMISSIVE")
-    return reader.format(fmt).load(path).select(*RAW_COMMENT_COLUMNS)
+        return parse_json_lines(reader.format("text").option("lineSep", "\n").load(path))
+    return reader.schema(RAW_COMMENT_SCHEMA).format(fmt).load(path).select(*RAW_COMMENT_COLUMNS)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
