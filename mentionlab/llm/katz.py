@@ -119,7 +119,7 @@ def _totals(kind: int, begin_part: int):
         stats = [int(total.sum()), int((total > 0).sum()), *of_counts.tolist()]
         n = len(asked)
         return pa.table([asked["block"], pa.array([kind] * n, pa.int32()), asked["part"], packed_counts(found, bounds),
-                         pa.array([stats] + [None] * (n - 1), pa.list_(pa.int64()))],
+                         pa.array([stats] * n, pa.list_(pa.int64()))],
                         ["block", "kind", "part", "found", "stats"])
     return of
 
@@ -153,10 +153,11 @@ class _Model:
             values[order] = (unpacked(rows["found"], np.float32)[0] if kind == _CONTEXT
                              else unpacked_counts(rows["found"], np.diff(bounds)))
             self.found[kind] = values
+            # A block has one row from every part, so they add up to the statistics of all texts.
             if kind == _WORD:
-                word = rows["stats"][0].as_py()
+                word = np.sum(rows["stats"].to_pylist(), axis=0).tolist()
             elif kind == _PAIR:
-                pair = rows["stats"][0].as_py()
+                pair = np.sum(rows["stats"].to_pylist(), axis=0).tolist()
         self.all, self.known = word[:2]
         self.words, self.pairs = ((self.found[k] >> np.uint64(1)).astype(np.int64) for k in (_WORD, _PAIR))
         self.owned = self.found[_PAIR] & np.uint64(1) == 1
@@ -221,12 +222,6 @@ def _scores(parts: int):
     return of
 
 
-def _with_stats(answers: DataFrame) -> DataFrame:
-    """Each row with the sums of all parts' statistics."""
-    sums = answers.agg(F.array(*[F.sum(F.get("stats", F.lit(k))) for k in range(_STATS)]))
-    return answers.withColumn("stats", sums.scalar())
-
-
 def katz_scores(docs: DataFrame) -> DataFrame:
     """Score rows of (doc_id, text, learn boolean, ...) with a model of the rows marked ``learn``.
 
@@ -242,13 +237,14 @@ def katz_scores(docs: DataFrame) -> DataFrame:
     schema = "block int, part int, low binary, high binary, counts binary"
     asked = {kind: texts.applyInArrow(_asked(kind, parts), schema) for kind in (_WORD, _PAIR)}
     begin = int(_BEGIN % np.uint64(parts))
-    counts = [_with_stats(asked[kind].groupBy("part").applyInArrow(_totals(kind, begin), _ANSWER)) for kind in asked]
-    known = counts[0].unionAll(counts[1])
+    counts = [asked[kind].groupBy("part").applyInArrow(_totals(kind, begin), _ANSWER) for kind in asked]
+    # Dealt by block here, the counts are computed once for both of their uses.
+    known = counts[0].unionAll(counts[1]).repartition("block")
     masses = texts.cogroup(known.groupBy("block")).applyInArrow(
         _masses(parts), "block int, part int, taken binary, lower binary")
     backoff = asked[_WORD].groupBy("part").cogroup(masses.groupBy("part")).applyInArrow(_backoff, _ANSWER)
     rest = blocks.schema["rest"].dataType.simpleString()
-    return texts.cogroup(known.unionAll(backoff).groupBy("block")).applyInArrow(
+    return texts.cogroup(known.unionAll(backoff.repartition("block")).groupBy("block")).applyInArrow(
         _scores(parts), "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
         f"base_score double, score double, rest {rest}")
 
