@@ -10,16 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
-from mentionlab.schemas import RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
+from mentionlab.operators.clean import TOMBSTONE
+from mentionlab.schemas import RAW_COMMENT_COLUMNS
 from mentionlab.session import checkpoint_root
+from mentionlab.sources.replace import finish_replace, replace_table
 
 _OLDEST = -(2 ** 63)
-BUCKET_COLUMN = "id_bucket"
+# How many buckets the table has, and the bucket of a row.
+BUCKET_COLUMNS = ["id_buckets", "id_bucket"]
 
 
 def latest_versions(raw: DataFrame,
@@ -48,31 +50,65 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*RAW_COMMENT_COLUMNS)
 
 
+def finish_upsert(spark: SparkSession, table_path: str) -> None:
+    """Complete an upsert that was stopped while it replaced stored rows."""
+    finish_replace(spark, table_path, BUCKET_COLUMNS, only_given=True)
+
+
 def upsert_current(spark: SparkSession, new_rows: DataFrame, table_path: str,
                    buckets: int = 64) -> None:
     """Merge ``new_rows`` into the current table at ``table_path``.
 
-    Only the id buckets that receive rows are read, merged and rewritten
-    (dynamic partition overwrite).  The merged buckets are checkpointed first,
-    cutting their lineage from the files they replace.  Applying the same rows
-    again leaves the table as it is, and merging in several steps gives the
-    same table as merging the union once.
+    Only the id buckets that receive rows are read, merged and replaced, by
+    way of a complete copy, so a stop loses no rows.  A stored table keeps the
+    number of buckets it was made with.  Applying the same rows again leaves
+    the table as it is, and merging in several steps gives the same table as
+    merging the union once.
     """
     checkpoint_root(spark)
-    incoming = latest_versions(new_rows.select(*RAW_COMMENT_COLUMNS))
+    finish_upsert(spark, table_path)
+    incoming = latest_versions(new_rows.select(*RAW_COMMENT_COLUMNS)).checkpoint()
     try:
-        schema = StructType([*RAW_COMMENT_SCHEMA.fields,
-                             StructField(BUCKET_COLUMN, IntegerType(), True)])
-        stored = spark.read.schema(schema).parquet(table_path)
-        stored.limit(1).collect()
-    except AnalysisException:
-        stored = None
-    if stored is not None:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        buckets = stored.select("id_buckets").first()[0]
         touched = [r[0] for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect()]
-        old = stored.where(F.col(BUCKET_COLUMN).isin(touched)).select(*RAW_COMMENT_COLUMNS)
+        old = stored.where(F.col("id_bucket").isin(touched)).select(*RAW_COMMENT_COLUMNS)
         incoming = latest_versions(old.unionByName(incoming))
-    merged = incoming.withColumn(BUCKET_COLUMN, _bucket(buckets)).checkpoint()
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN)
-     .parquet(table_path))
+    merged = incoming.withColumns({"id_buckets": F.lit(buckets), "id_bucket": _bucket(buckets)})
+    replace_table(merged, table_path, BUCKET_COLUMNS, only_given=True)
+
+
+def deleted_ids(raw: DataFrame) -> DataFrame:
+    """Ids whose newest row shows that the user deleted the account or the text:
+    ``id``, ``author_deleted``, ``body_deleted``.  Of rows tied as the newest,
+    one is enough."""
+    crawled = F.coalesce(F.col("retrieved_on"), F.lit(_OLDEST))
+
+    def newest(column: str):
+        gone = F.coalesce(F.col(column) == TOMBSTONE, F.lit(False))
+        return F.max(F.struct(crawled.alias("crawled"), gone.alias("gone")))["gone"]
+
+    return (
+        raw.where(F.col("id").isNotNull()).groupBy("id")
+        .agg(newest("author").alias("author_deleted"), newest("body").alias("body_deleted"))
+        .where("author_deleted or body_deleted")
+    )
+
+
+def erase_deleted(raw: DataFrame, deleted: DataFrame) -> DataFrame:
+    """``raw`` with the names and badges, or the texts, of ``deleted_ids`` erased
+    in every version of the comment.  All other values and rows stay."""
+    def erased(column: str, flag: str, value: str | None):
+        return F.when(F.col(flag), F.lit(value)).otherwise(F.col(column))
+
+    known = raw.where(F.col("id").isNotNull()).join(deleted, "id", "left").withColumns({
+        "author": erased("author", "author_deleted", TOMBSTONE),
+        "author_flair_css_class": erased("author_flair_css_class", "author_deleted", None),
+        "author_flair_text": erased("author_flair_text", "author_deleted", None),
+        "body": erased("body", "body_deleted", TOMBSTONE),
+    })
+    return known.select(*raw.columns).unionByName(raw.where(F.col("id").isNull()))

@@ -35,6 +35,8 @@ SCORES = "author_scores"
 TOP = "top_comments"
 MASTER = "master"
 PARTITIONS = ["year", "month"]
+# The folder that Spark gives rows without a partition value.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_dir(target: str, name: str) -> str:
@@ -55,12 +57,9 @@ def _write(df: DataFrame, path: str, dynamic: bool) -> None:
      .parquet(path))
 
 
-def _results(raw: DataFrame, catalog: DataFrame, weights: DataFrame, tz: str, above: int,
-             general: Sequence[str], month: tuple[int, int] | None = None):
-    """Author scores and top comments of ``raw`` (of one month if given)."""
-    clean = C.clean_comments(raw, tz=tz, above=above)
-    if month is not None:
-        clean = clean.where((F.col("year") == month[0]) & (F.col("month") == month[1]))
+def results_of(clean: DataFrame, catalog: DataFrame, weights: DataFrame,
+               general: Sequence[str] = M.GENERAL_COMMUNITIES) -> tuple[DataFrame, DataFrame]:
+    """Author scores and top comments of clean comments."""
     # Both result tables read the mentions: checkpoint them once to the
     # shared folder, so neither side rescans and a lost executor costs nothing.
     mentions = M.find_mentions(clean, catalog, general).checkpoint()
@@ -80,7 +79,7 @@ def influencer_etl(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weig
     doubles rows.  ``jdbc`` (``url``, ``properties``, ``scores_table``,
     ``comments_table``) also exports both result tables."""
     checkpoint_root(spark)
-    scores, top = _results(raw, catalog, weights, tz, above, general)
+    scores, top = results_of(C.clean_comments(raw, tz=tz, above=above), catalog, weights, general)
     _write(scores, table_dir(target, SCORES), dynamic=False)
     _write(top, table_dir(target, TOP), dynamic=False)
     stored_scores = read_result(spark, table_dir(target, SCORES), AUTHOR_SCORE_COLUMNS)
@@ -104,6 +103,18 @@ def _replace_month(df: DataFrame, path: str, year: int, month: int) -> None:
         "overwrite").parquet(f"{path}/year={year}/month={month}")
 
 
+def replace_months(df: DataFrame, path: str, months: set[tuple[int | None, int | None]]) -> None:
+    """Replace the given months of a stored table by ``df``, which has rows of
+    these months only; a month without rows is emptied."""
+    df = df.checkpoint()
+    _write(df, path, dynamic=True)
+    filled = {(row.year, row.month) for row in df.select(*PARTITIONS).distinct().collect()}
+    for year, month in months - filled:
+        folder = "/".join(f"{name}={UNDATED if value is None else value}"
+                          for name, value in zip(PARTITIONS, (year, month)))
+        df.limit(0).drop(*PARTITIONS).coalesce(1).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def rerun_month(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights: DataFrame,
                 target: str, year: int, month: int, tz: str = "UTC", above: int = 1,
                 general: Sequence[str] = M.GENERAL_COMMUNITIES) -> DataFrame:
@@ -114,8 +125,8 @@ def rerun_month(spark: SparkSession, raw: DataFrame, catalog: DataFrame, weights
     in, whichever archive holds it, so all archives are read.  Returns the new
     master rows of the month."""
     checkpoint_root(spark)
-    scores, top = (rows.checkpoint() for rows in
-                   _results(raw, catalog, weights, tz, above, general, (year, month)))
+    clean = C.clean_comments(raw, tz=tz, above=above).where(_month_filter(year, month))
+    scores, top = (rows.checkpoint() for rows in results_of(clean, catalog, weights, general))
     paths = {n: table_dir(target, n) for n in (SCORES, TOP, MASTER)}
     for name, rows in ((SCORES, scores), (TOP, top), (MASTER, I.master_join(top, scores))):
         _replace_month(rows, paths[name], year, month)
