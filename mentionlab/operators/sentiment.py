@@ -113,9 +113,11 @@ def is_negator(term: Column) -> Column:
 
 def sentence_features(tokens: DataFrame, id_col: str = "text_id",
                       keep: Sequence[str] = (), token_col: str = "token",
-                      term_col: str = "term", out: str = "feature") -> DataFrame:
+                      term_col: str = "term", out: str = "feature",
+                      negators: bool = False) -> DataFrame:
     """Each token's feature: its term, or ``not_`` + term after an odd number
-    of negators earlier in its clause; null for negators and empty terms.
+    of negators earlier in its clause; null for empty terms and, unless
+    ``negators`` is set, for negators.
 
     A token ending in ``,``, ``;`` or ``:`` closes the clause after itself.
     Both running counts are window sums over the sentence's token order."""
@@ -134,7 +136,7 @@ def sentence_features(tokens: DataFrame, id_col: str = "text_id",
         F.max(F.when(F.col("_close"), F.col("_cum"))).over(before), F.lit(0)))
     t = t.withColumn("_negs", F.col("_cum") - F.col("_neg") - F.col("_base"))
     feature = F.when(
-        (F.col(term_col) != "") & (F.col("_neg") == 0),
+        (F.col(term_col) != "") & ((F.col("_neg") == 0) | F.lit(negators)),
         F.when(F.col("_negs") % 2 == 1, F.concat(F.lit("not_"), F.col(term_col)))
         .otherwise(F.col(term_col)),
     )

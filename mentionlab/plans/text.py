@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mentionlab.operators import influence as I
 from mentionlab.operators.analytics import author_sentiment_profile
+from mentionlab.operators import pretrained
 from mentionlab.operators import reports as R
 from mentionlab.operators import sentiment as S
 from mentionlab.operators import spelling as SP
@@ -82,6 +83,12 @@ def word_level_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.word_level_sentiment(_best(spark, tables_dir), read_model(spark, tables_dir))
 
 
+def pretrained_model_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each best comment labelled by the downloaded sentiment model."""
+    return pretrained.pretrained_labels(_best(spark, tables_dir),
+                                        read_table(spark, tables_dir, "pretrained_counts"))
+
+
 def master_rows(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None,
                 only: Column | None = None) -> DataFrame:
     """Master rows, of the mentions that ``only`` selects if given; the
