@@ -1,15 +1,21 @@
 """Benchmark decontamination with spaced seeds.
 
-A seed is the hash of some of the words in a short window; a mask says which
-ones count, and the others may differ.  Seeds of benchmark items are joined
-with those of all documents.  Around each hit the whole item is laid over the
-document and equal words are counted, so a leaked passage is found although
-words in it were replaced.  Everything is DataFrame expressions.
+A seed is the hash of two words at a set distance; those between may differ.
+Seeds of benchmark items are joined with those of all documents.  Where enough
+of them agree on one alignment, the whole item is laid over the document and
+equal words are counted, so a leaked passage is found although words in it
+were replaced.  Everything is DataFrame expressions.
+
+No passage with the least share of equal words is missed, wherever the others
+were replaced: ``m`` equal words among ``n`` have ``m - 1`` steps from one to
+the next, which add up to less than ``n``, so some of them are short.  The
+distances and the number of seeds that must agree follow from that.
 
 Words are runs of characters between white space, with A-Z lower-cased.  An
-item shorter than a mask is looked for by all of its words in a row; one of
-fewer than ``LEAST_WORDS`` words is no evidence and is not looked for.  Null
-and empty texts match nothing.  Repeated documents and items each count.
+item of fewer than ``PARTLY_FROM`` words must occur with all of its words in a
+row; one of fewer than ``LEAST_WORDS`` words is no evidence and is not looked
+for.  Null and empty texts match nothing.  Repeated documents and items each
+count.
 """
 
 from __future__ import annotations
@@ -19,10 +25,9 @@ from pyspark.sql import functions as F
 
 from mentionlab.session import scratch_path
 
-# 1: the word must be equal, 0: it may differ.
-MASKS = ("1101100111", "11100101011")
 LEAST_SHARE = 0.5
 LEAST_WORDS = 5
+PARTLY_FROM = 10
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -31,12 +36,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lower, F.lit("")), r"[ \t-\r]+"), "")
 
 
-def _seeds(hashes: Column, mask: str) -> Column:
-    """The seed at every place of an array of word hashes where the whole mask fits."""
-    places = F.sequence(F.lit(0), F.size(hashes) - len(mask))
-    chosen = [k for k, x in enumerate(mask) if x == "1"]
-    seeds = F.transform(places, lambda i: F.xxhash64(F.lit(mask), *[F.get(hashes, i + k) for k in chosen]))
-    return F.when(F.size(hashes) >= len(mask), seeds).otherwise(F.array().cast("array<bigint>"))
+def _seeds(rows: DataFrame, reach: int) -> DataFrame:
+    """The seeds (at, seed) of each row's word hashes, for all distances up to ``reach``, with the other columns."""
+    def of(distance: int) -> Column:
+        return F.transform(F.slice("hashes", 1, F.greatest(F.size("hashes") - distance, F.lit(0))), lambda x, at: F.struct(
+            at.alias("at"), F.xxhash64(F.lit(distance), x, F.get("hashes", at + distance)).alias("seed")))
+    return rows.select(*[c for c in rows.columns if c != "hashes"], F.inline(F.concat(*[of(k + 1) for k in range(reach)])))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
@@ -47,8 +52,7 @@ def _broadcast_if(rows: DataFrame, fits: bool) -> DataFrame:
     return F.broadcast(rows) if fits else rows
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-               least_share: float = LEAST_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs (doc_id, item_id, matched_words, item_words) where a document holds most of an item.
 
     ``matched_words`` is the most words of the item that are equal under one
@@ -56,33 +60,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = M
     without an id cannot be named and are left out.
     """
     spark = docs.sparkSession
-    items = _hashed(benchmark.filter("item_id is not null").select("item_id", _words(F.col("text")).alias("words"))
-                    .filter(F.size("words") >= LEAST_WORDS)).drop("words")
-    longest = max(map(len, masks))
-    short = [row[0] for row in items.filter(F.size("hashes") < longest).select(F.size("hashes")).distinct().collect()]
-    masks = (*masks, *("1" * n for n in sorted(short)))
-
-    def seeds(rows: DataFrame, name: str) -> DataFrame:
-        every = F.concat(*[
-            F.transform(_seeds(F.col("hashes"), mask), lambda seed, at: F.struct(at.alias("at"), seed.alias("seed")))
-            for mask in masks])
-        return rows.select(name, F.inline(every))
-
-    item_seeds = seeds(items, "item_id").withColumnRenamed("at", "item_at")
+    # The mean step between equal words is longest in the shortest item that may match in part.
+    reach = int((PARTLY_FROM - 1) / (least_share * PARTLY_FROM - 1))
+    size = F.size("hashes")
+    least = F.when(size < PARTLY_FROM, size).otherwise(F.ceil(least_share * size)).cast("int")
+    # Steps beyond reach are reach + 1 long at least, the others 1.
+    agreeing = F.ceil(((reach + 1) * (F.col("least") - 1) - (size - 1)) / reach)
+    items = (_hashed(benchmark.filter("item_id is not null").select("item_id", _words(F.col("text")).alias("words"))
+                     .filter(F.size("words") >= LEAST_WORDS)).drop("words")
+             .withColumn("least", least).withColumn("agreeing", agreeing))
+    item_seeds = _seeds(items.drop("least"), reach).withColumnRenamed("at", "item_at")
     few = item_seeds.count() <= BROADCAST_SEEDS
     texts = docs.filter("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     path = scratch_path(spark, "leak-hits")
-    (seeds(_hashed(texts).drop("words"), "doc_id").join(_broadcast_if(item_seeds, few), "seed")
-     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct().write.parquet(path))
+    (_seeds(_hashed(texts).drop("words"), reach).join(_broadcast_if(item_seeds, few), "seed")
+     .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
+     .agg(F.count("*").alias("seeds"), F.min("agreeing").alias("agreeing")).filter("seeds >= agreeing")
+     .select("doc_id", "item_id", "start").write.parquet(path))
     hits = spark.read.parquet(path)
     hits = _broadcast_if(hits, hits.count() <= BROADCAST_SEEDS)
     equal = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1),
                             lambda k: F.get("item", k) == F.get("hashes", F.col("start") + k)))
     held = _hashed(texts.join(hits, "doc_id")).drop("words")
-    items = _broadcast_if(items.withColumnRenamed("hashes", "item"), few)
+    items = _broadcast_if(items.select("item_id", "least", F.col("hashes").alias("item")), few)
     return (held.join(items, "item_id")
-            .select("doc_id", "item_id", equal.alias("matched_words"), F.size("item").alias("item_words"))
-            .filter(F.col("matched_words") >= least_share * F.col("item_words"))
+            .select("doc_id", "item_id", "least", equal.alias("matched_words"), F.size("item").alias("item_words"))
+            .filter("matched_words >= least")
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")))
 

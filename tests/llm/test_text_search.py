@@ -1,6 +1,7 @@
 """Exact operators compared with plain Python on small made-up rows."""
 
 import collections
+import random
 import re
 
 from mentionlab.llm.components import components
@@ -115,3 +116,17 @@ def test_leaks_with_replaced_words_are_found(spark, odd_docs, no_docs):
     assert left.columns == odd_docs.columns and left.count() == odd_docs.count()
     assert drop_leaks(no_docs, benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_no_leak_with_half_of_its_words_is_missed(spark):
+    # Made-up words; which of them are replaced is random, down to the least share.
+    chance, items, docs = random.Random(5), [], []
+    for size in (10, 15, 20, 30):
+        for k in range(100):
+            words = [f"w{size}x{k}x{i}" for i in range(size)]
+            gone = set(chance.sample(range(size), size // 2)) if k else {3, 5}
+            items.append((len(items), " ".join(words)))
+            docs.append((len(docs), "before it " + " ".join("new" if i in gone else w for i, w in enumerate(words))))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(len(items))]
