@@ -11,6 +11,9 @@ were replaced: ``m`` equal words among ``n`` have ``m - 1`` steps from one to
 the next, which add up to less than ``n``, so some of them are short.  The
 distances and the number of seeds that must agree follow from that.
 
+An item longer than ``EXCERPT_WORDS`` is also found by an excerpt: any so many
+of its words in a row count like an item of that length.
+
 Words are runs of characters between white space, with A-Z lower-cased.  An
 item of fewer than ``PARTLY_FROM`` words must occur with all of its words in a
 row; one of fewer than ``LEAST_WORDS`` words is no evidence and is not looked
@@ -20,6 +23,8 @@ count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +33,7 @@ from mentionlab.session import scratch_path
 LEAST_SHARE = 0.5
 LEAST_WORDS = 5
 PARTLY_FROM = 10
+EXCERPT_WORDS = 25
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -53,22 +59,29 @@ def _broadcast_if(rows: DataFrame, fits: bool) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """Pairs (doc_id, item_id, matched_words, item_words) where a document holds most of an item.
+    """Pairs (doc_id, item_id, matched_words, item_words) where a document holds an item or an excerpt.
 
     ``matched_words`` is the most words of the item that are equal under one
-    alignment; at least ``least_share`` of them must be.  Documents and items
+    alignment; ``least_share`` of the item's words must be, or of any
+    ``EXCERPT_WORDS`` of them in a row.  Documents and items
     without an id cannot be named and are left out.
     """
     spark = docs.sparkSession
     # The mean step between equal words is longest in the shortest item that may match in part.
     reach = int((PARTLY_FROM - 1) / (least_share * PARTLY_FROM - 1))
+    least_excerpt = math.ceil(least_share * EXCERPT_WORDS)
     size = F.size("hashes")
     least = F.when(size < PARTLY_FROM, size).otherwise(F.ceil(least_share * size)).cast("int")
-    # Steps beyond reach are reach + 1 long at least, the others 1.
-    agreeing = F.ceil(((reach + 1) * (F.col("least") - 1) - (size - 1)) / reach)
+
+    def agreeing(equal: Column, among: Column) -> Column:
+        # Steps beyond reach are reach + 1 long at least, the others 1.
+        return F.ceil(((reach + 1) * (equal - 1) - (among - 1)) / reach)
+
+    enough = F.least(agreeing(F.col("least"), size), F.when(
+        size > EXCERPT_WORDS, agreeing(F.lit(least_excerpt), F.lit(EXCERPT_WORDS))))
     items = (_hashed(benchmark.filter("item_id is not null").select("item_id", _words(F.col("text")).alias("words"))
                      .filter(F.size("words") >= LEAST_WORDS)).drop("words")
-             .withColumn("least", least).withColumn("agreeing", agreeing))
+             .withColumn("least", least).withColumn("agreeing", enough))
     item_seeds = _seeds(items.drop("least"), reach).withColumnRenamed("at", "item_at")
     few = item_seeds.count() <= BROADCAST_SEEDS
     texts = docs.filter("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
@@ -79,13 +92,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
      .select("doc_id", "item_id", "start").write.parquet(path))
     hits = spark.read.parquet(path)
     hits = _broadcast_if(hits, hits.count() <= BROADCAST_SEEDS)
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1),
-                            lambda k: F.get("item", k) == F.get("hashes", F.col("start") + k)))
+    places = F.filter(F.sequence(F.lit(0), F.size("item") - 1),
+                      lambda k: F.get("item", k) == F.get("hashes", F.col("start") + k))
+    # So many equal words lie within one excerpt if the last of them is near enough to the first.
+    excerpt = F.exists(F.transform("places", lambda k, n: F.get("places", n + least_excerpt - 1) - k),
+                       lambda step: F.coalesce(step < EXCERPT_WORDS, F.lit(False)))
     held = _hashed(texts.join(hits, "doc_id")).drop("words")
     items = _broadcast_if(items.select("item_id", "least", F.col("hashes").alias("item")), few)
     return (held.join(items, "item_id")
-            .select("doc_id", "item_id", "least", equal.alias("matched_words"), F.size("item").alias("item_words"))
-            .filter("matched_words >= least")
+            .select("doc_id", "item_id", "least", places.alias("places"), F.size("item").alias("item_words"))
+            .withColumn("matched_words", F.size("places"))
+            .filter((F.col("matched_words") >= F.col("least")) | (F.col("item_words") > EXCERPT_WORDS) & excerpt)
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words")))
 

@@ -130,3 +130,15 @@ def test_no_leak_with_half_of_its_words_is_missed(spark):
     found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
                        spark.createDataFrame(items, "item_id bigint, text string")).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(len(items))]
+
+
+def test_excerpts_of_long_items_are_found(spark):
+    # Made-up words.  Twelve in a row are too few, and so are thirteen that are spread out.
+    item = [f"w{k}" for k in range(300)]
+    texts = [item[100:200], item[10:39], item[287:], item[:12],
+             [w if k % 3 == 0 else "new" for k, w in enumerate(item[:60])],
+             [w if k % 2 == 0 else "new" for k, w in enumerate(item[:25])]]
+    docs = spark.createDataFrame([(k, "so " + " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:59]))], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): r["matched_words"] for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): 100, (1, 1): 29, (1, 2): 29, (2, 1): 13, (5, 1): 13, (5, 2): 13}
