@@ -1,21 +1,25 @@
 """Language-model scores with Katz backoff.
 
 A text's tokens are its words, A-Z lower-cased, and one end.  The model gives
-each token a probability after the one before it:
+each token a probability after the ``order - 1`` tokens before it, h, or after
+those that there are since the text's start, which counts as one:
 
-    P(w | h) = d(n) * n / count(h)      if the pair (h, w) was seen n times
-    P(w | h) = alpha(h) * P(w)          otherwise
+    P(w | h) = d(n) * n / count(h)      if (h, w) was seen n times
+    P(w | h) = alpha(h) * P(w | h')     otherwise; h' is h without its first token
     P(w)     = d(n) * n / all tokens    if w was seen n times
     P(w)     = what is left             for all unknown words together
 
-d is the Good-Turing discount, for counts up to ``DISCOUNTED``.  alpha(h)
-hands what the pairs of h leave to the words not seen after it, so that the
-probabilities after every h sum to 1 over all known words and the unknown.
-Where the discounts leave nothing, count(h) is taken one higher.
+d is the Good-Turing discount of the n-gram's length, for counts up to
+``DISCOUNTED``.  alpha(h) hands what the n-grams of h leave to the words not
+seen after it, so that the probabilities after every h sum to 1 over all known
+words and the unknown.  Where the discounts leave nothing, count(h) is taken
+one higher.
 
 Counts are tables over parts of the key space.  Blocks of texts ask each part
-for the counts of their distinct words, pairs and contexts, so a frequent word
-is one entry for each block and no table passes through one task.
+for the counts of their distinct n-grams, shortest first, so a frequent word is
+one entry for each block and no table passes through one task.  An n-gram is
+not asked for if no other block has a shorter one in it, or no learned text: then
+the block has all of its occurrences, or there are none.
 
 All texts are scored, those the model learned from as well.  A null or empty
 text is one token, the end.  Repeated rows count as often as they occur.
@@ -24,6 +28,8 @@ Without texts to learn from, every word is unknown and has probability 1.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +49,36 @@ from mentionlab.llm.blocks import (
 from mentionlab.llm.words import mix, pieces, words
 from mentionlab.session import ship_package
 
+ORDER = 3
 DISCOUNTED = 5
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
-_WORD, _PAIR, _CONTEXT = 0, 1, 2
 _STATS = DISCOUNTED + 3
 _NOTHING = 1e-6
+# Answers of kind k are counts of the n-grams of k tokens, those of kind -k their backoff weights as contexts.
 _ANSWER = "block int, kind int, part int, found binary, stats array<bigint>"
 
 
+class _Grams(NamedTuple):
+    """A block's n-grams of one length."""
+
+    keys: np.ndarray
+    """The distinct ones."""
+    number: np.ndarray
+    """For each token, the number of the n-gram that it ends."""
+    context: np.ndarray
+    """For each token, the number of the tokens before it among the n-grams one shorter."""
+    there: np.ndarray
+    """Whether so many tokens, the start among them, lead up to the token."""
+    end: np.ndarray
+    """A token that ends the n-gram, for each distinct one."""
+    own: np.ndarray
+    """How often this block's learned texts have each (the start as a context)."""
+
+
 class _Tokens:
-    """A block's tokens: their rows, and the numbers of their words, contexts and pairs among the distinct ones."""
+    """A block's tokens: their rows, and their n-grams by length."""
 
-    def __init__(self, block: pa.Table):
+    def __init__(self, block: pa.Table, order: int):
         block = in_order(block)
         self.block = block
         texts = block["text"].chunk(0) if len(block) else pa.array([], pa.string())
@@ -66,36 +90,56 @@ class _Tokens:
         hashes, counts = np.concatenate(hashes), np.concatenate(counts)
         ends = np.cumsum(counts)
         token = np.insert(hashes, ends, _END)
-        context = np.insert(hashes, ends - counts, _BEGIN)
+        before = np.insert(hashes, ends - counts, _BEGIN)
         self.rows = np.repeat(np.arange(len(counts)), counts + 1)
-        self.learned = np.array(pa.compute.struct_field(block["rest"], "learn").to_pylist(), bool)[self.rows]
-        self.words, number = np.unique(np.concatenate([[_BEGIN], token]), return_inverse=True)
-        self.begin, self.token = number[0], number[1:]
-        self.context = np.where(context == _BEGIN, self.begin, np.concatenate([[0], self.token[:-1]]))
-        pairs = mix(context * np.uint64(3) + token)
-        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
-        self.first_of_pair = np.zeros(len(self.pairs), np.int64)
-        self.first_of_pair[self.pair] = np.arange(len(self.pair))
-
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often this block's learned texts have each word (the start as a context) and each pair."""
-        by_word = np.bincount(self.token[self.learned], minlength=len(self.words))
-        by_word[self.begin] = (self.learned & (self.context == self.begin)).sum()
-        return by_word, np.bincount(self.pair[self.learned], minlength=len(self.pairs))
-
-
-def _asked(kind: int, parts: int):
-    def of(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        tokens = _Tokens(block)
-        keys, counts = (tokens.words, tokens.counts()[0]) if kind == _WORD else (tokens.pairs, tokens.counts()[1])
-        order, bounds = by_part(keys, parts)
-        # 40 bits beside the part tell the keys of one part apart.
-        keys = keys[order] >> np.uint64(24)
-        columns = packed([keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8)], bounds)
-        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *columns,
-                         packed_counts(counts[order], bounds)],
-                        ["block", "part", "low", "high", "counts"])
-    return of
+        place = np.arange(len(token)) - np.repeat(ends - counts + np.arange(len(counts)), counts + 1)
+        learned = np.array(pa.compute.struct_field(block["rest"], "learn").to_pylist(), bool)[self.rows]
+        keys, number = np.unique(np.concatenate([[_BEGIN], token]), return_inverse=True)
+        begin, number = number[0], number[1:]
+        own = np.bincount(number[learned], minlength=len(keys))
+        own[begin] = (learned & (place == 0)).sum()
+        self.grams = {1: _Grams(keys, number, number, place >= 0, np.empty(0, np.int64), own)}
+        for length in range(2, order + 1):
+            context = np.concatenate([[0], number[:-1]])[:len(token)]
+            if length == 2:
+                context = np.where(place == 0, begin, context)
+            there = place >= length - 2
+            at = np.flatnonzero(there)
+            gram = mix(before * np.uint64(3) + token)
+            keys, found = np.unique(gram[at], return_inverse=True)
+            number = np.zeros(len(token), np.int64)
+            number[at] = found
+            ends = np.zeros(len(keys), np.int64)
+            ends[found] = at
+            own = np.bincount(found[learned[at]], minlength=len(keys))
+            self.grams[length] = _Grams(keys, number, context, there, ends, own)
+            before = np.concatenate([[np.uint64(0)], gram[:-1]])[:len(token)]
+
+
+def _packed_keys(keys: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    # 40 bits beside the part tell the keys of one part apart.
+    keys = keys >> np.uint64(24)
+    return packed([keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8)], bounds)
+
+
+def _asked(length: int, parts: int):
+    def of(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = _Tokens(block, length)
+        grams, asked = tokens.grams[length], _Model(tokens, answers, parts).asked(length)
+        order, bounds = by_part(grams.keys[asked], parts)
+        # What the block knows by itself goes into the statistics by way of one part.
+        alone = [_stats(grams.own[~asked])] + [[0] * _STATS] * (parts - 1)
+        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
+                         *_packed_keys(grams.keys[asked][order], bounds), packed_counts(grams.own[asked][order], bounds),
+                         pa.array(alone, pa.list_(pa.int64()))],
+                        ["block", "part", "low", "high", "counts", "alone"])
+    return of if length > 1 else lambda key, block: of(key, block, None)
+
+
+def _stats(total: np.ndarray) -> list[int]:
+    """The sum of the counts, how many are not 0, and how many are 1, 2, ..."""
+    of_counts = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=_STATS)[1:DISCOUNTED + 2]
+    return [int(total.sum()), int((total > 0).sum()), *of_counts.tolist()]
 
 
 def _numbered(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,19 +150,19 @@ def _numbered(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return distinct, number, first, np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _totals(kind: int, begin_part: int):
+def _totals(length: int, begin_part: int):
     def of(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
         distinct, number, first, bounds = _numbered(asked)
         total = np.bincount(number, unpacked_counts(asked["counts"], np.diff(bounds)), len(distinct)).astype(np.int64)
-        # The lowest bit marks one entry of each key, so that sums over blocks take every key once.
-        found = (total[number] << 1).astype(np.uint64)
+        # The lowest bit marks one entry of each key, so that sums over blocks take every key once; the next one
+        # marks keys that several blocks have.
+        found = (total[number] << 2 | (np.bincount(number, minlength=len(distinct)) > 1)[number] << 1).astype(np.uint64)
         found[first] |= np.uint64(1)
-        if kind == _WORD and key[0].as_py() == begin_part:
+        if length == 1 and key[0].as_py() == begin_part:
             total = total[distinct != _BEGIN >> np.uint64(24)]
-        of_counts = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=_STATS)[1:DISCOUNTED + 2]
-        stats = [int(total.sum()), int((total > 0).sum()), *of_counts.tolist()]
+        stats = np.sum([_stats(total), *asked["alone"].to_pylist()], axis=0).tolist()
         n = len(asked)
-        return pa.table([asked["block"], pa.array([kind] * n, pa.int32()), asked["part"], packed_counts(found, bounds),
+        return pa.table([asked["block"], pa.array([length] * n, pa.int32()), asked["part"], packed_counts(found, bounds),
                          pa.array([stats] * n, pa.list_(pa.int64()))],
                         ["block", "kind", "part", "found", "stats"])
     return of
@@ -138,114 +182,159 @@ def discounts(of_counts: list[int]) -> np.ndarray:
     return np.concatenate([[0], np.where(good, ratio, 1 - 0.5 / counts), [1]])
 
 
+def _weights(taken: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """alpha of each context: what its n-grams leave, over what the words not seen after it have without its first token.
+
+    A negative weight says that count(h) is one higher; what is left is then still to be divided by that.
+    """
+    full = taken > 1 - _NOTHING
+    return np.where(taken > 0, np.where(full, -1, 1 - taken) / np.maximum(1 - lower, 1e-12), 1)
+
+
 class _Model:
-    """The answers for a block: counts of its words and pairs, and the backoff weights if they are there."""
-
-    def __init__(self, tokens: _Tokens, answers: pa.Table, parts: int):
-        self.found = {}
-        kinds = answers["kind"].to_numpy()
-        for kind, keys in ((_WORD, tokens.words), (_PAIR, tokens.pairs), (_CONTEXT, tokens.words)):
-            if not (kinds == kind).any():
-                continue
-            order, bounds = by_part(keys, parts)
-            rows = answers.filter(pa.array(kinds == kind)).sort_by("part")
-            values = np.empty(len(keys), np.float32 if kind == _CONTEXT else np.uint64)
-            values[order] = (unpacked(rows["found"], np.float32)[0] if kind == _CONTEXT
-                             else unpacked_counts(rows["found"], np.diff(bounds)))
-            self.found[kind] = values
+    """What a block knows from the answers so far: counts of its n-grams, and backoff weights of its contexts."""
+
+    def __init__(self, tokens: _Tokens, answers: pa.Table | None, parts: int):
+        self.tokens, self.counts, self.owned, self.shared = tokens, {}, {}, {}
+        self.weights, self.discounts = {}, {}
+        kinds = answers["kind"].to_numpy() if answers is not None else np.empty(0, int)
+        for length, grams in tokens.grams.items():
+            if not (kinds == length).any():
+                break
+            asked = np.flatnonzero(self.asked(length))
+            order, bounds = by_part(grams.keys[asked], parts)
+            rows = answers.filter(pa.array(kinds == length)).sort_by("part")
+            found = unpacked_counts(rows["found"], np.diff(bounds))
+            self.counts[length], self.owned[length] = grams.own.copy(), np.ones(len(grams.keys), bool)
+            self.counts[length][asked[order]] = found >> np.uint64(2)
+            self.owned[length][asked[order]] = found & np.uint64(1) == 1
+            # Those that learned texts and several blocks have; all else about the others is known here.
+            self.shared[length] = np.zeros(len(grams.keys), bool)
+            self.shared[length][asked[order]] = (found & np.uint64(2) == 2) & (found > 3)
             # A block has one row from every part, so they add up to the statistics of all texts.
-            if kind == _WORD:
-                word = np.sum(rows["stats"].to_pylist(), axis=0).tolist()
-            elif kind == _PAIR:
-                pair = np.sum(rows["stats"].to_pylist(), axis=0).tolist()
-        self.all, self.known = word[:2]
-        self.words, self.pairs = ((self.found[k] >> np.uint64(1)).astype(np.int64) for k in (_WORD, _PAIR))
-        self.owned = self.found[_PAIR] & np.uint64(1) == 1
-        by_word, self.by_pair = discounts(word[2:]), discounts(pair[2:])
-        taken = sum((1 - by_word[n]) * n * word[1 + n] for n in range(1, DISCOUNTED + 1))
-        self.unknown = taken / self.all if self.all else 1.0
-        chance = by_word[np.minimum(self.words, DISCOUNTED + 1)] * self.words / max(1, self.all)
-        self.chance = np.where(self.words > 0, chance, self.unknown)
-
-
-def _masses(parts: int):
-    """For each distinct word of a block as a context: what the pairs that the block owns take, in both orders."""
+            stats = np.sum(rows["stats"].to_pylist(), axis=0).tolist()
+            self.discounts[length] = discounts(stats[2:])
+            if length == 1:
+                self._single(stats)
+            elif (kinds == 1 - length).any():
+                weights = _weights(*self.masses(length))
+                shared = np.flatnonzero(self.shared[length - 1])
+                order, _ = by_part(tokens.grams[length - 1].keys[shared], parts)
+                rows = answers.filter(pa.array(kinds == 1 - length)).sort_by("part")
+                weights[shared[order]] = unpacked(rows["found"], np.float32)[0]
+                self.weights[length - 1] = np.where(weights < 0, weights / (self.counts[length - 1] + 1), weights)
+
+    def _single(self, stats: list[int]) -> None:
+        self.all, self.known = stats[:2]
+        by_word, count = self.discounts[1], self.counts[1]
+        taken = sum((1 - by_word[n]) * n * stats[1 + n] for n in range(1, DISCOUNTED + 1))
+        chance = by_word[np.minimum(count, DISCOUNTED + 1)] * count / max(1, self.all)
+        self.single = np.where(count > 0, chance, taken / self.all if self.all else 1.0)
+
+    def asked(self, length: int) -> np.ndarray:
+        """Which n-grams the block can't count by itself."""
+        grams = self.tokens.grams[length]
+        if length == 1:
+            return np.ones(len(grams.keys), bool)
+        shared = self.shared[length - 1]
+        return shared[grams.context[grams.end]] & shared[self.tokens.grams[length - 1].number[grams.end]]
+
+    def chances(self, order: int) -> np.ndarray:
+        """The probability of each token after the ``order - 1`` before it."""
+        chance = self.single[self.tokens.grams[1].number]
+        for length in range(2, order + 1):
+            grams = self.tokens.grams[length]
+            at = np.flatnonzero(grams.there)
+            count, context = self.counts[length][grams.number[at]], grams.context[at]
+            alpha = self.weights[length - 1][context]
+            before = np.maximum(self.counts[length - 1][context] + (alpha < 0), 1)
+            own = self.discounts[length][np.minimum(count, DISCOUNTED + 1)] * count / before
+            chance[at] = np.where(count > 0, own, abs(alpha) * chance[at])
+        return chance
+
+    def masses(self, length: int) -> list[np.ndarray]:
+        """For each context, what the n-grams that the block owns take, and what they have without their first token."""
+        grams, counts = self.tokens.grams[length], self.counts[length]
+        seen = np.flatnonzero(self.owned[length] & (counts > 0))
+        at, count = grams.end[seen], counts[seen]
+        context = grams.context[at]
+        taken = self.discounts[length][np.minimum(count, DISCOUNTED + 1)] * count / self.counts[length - 1][context]
+        return [np.bincount(context, x, len(self.counts[length - 1])) for x in (taken, self.chances(length - 1)[at])]
+
+
+def _masses(length: int, parts: int):
+    """The masses of the contexts that other blocks have, too."""
     def of(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _Tokens(block)
+        tokens = _Tokens(block, length)
         model = _Model(tokens, answers, parts)
-        seen = np.flatnonzero(model.owned & (model.pairs > 0))
-        at = tokens.first_of_pair[seen]
-        context, count = tokens.context[at], model.pairs[seen]
-        taken = model.by_pair[np.minimum(count, DISCOUNTED + 1)] * count / model.words[context]
-        order, bounds = by_part(tokens.words, parts)
-        sums = [np.bincount(context, x, len(tokens.words))[order].astype(np.float32)
-                for x in (taken, model.chance[tokens.token[at]])]
+        shared = model.shared[length - 1]
+        keys = tokens.grams[length - 1].keys[shared]
+        order, bounds = by_part(keys, parts)
+        sums = [x[shared][order].astype(np.float32) for x in model.masses(length)]
         return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
-                         *packed(sums, bounds)], ["block", "part", "taken", "lower"])
+                         *_packed_keys(keys[order], bounds), *packed(sums, bounds)],
+                        ["block", "part", "low", "high", "taken", "lower"])
     return of
 
 
-def _backoff(key: tuple[pa.Scalar, ...], asked: pa.Table, masses: pa.Table) -> pa.Table:
-    """alpha of each context: what its pairs leave, over what the words not seen after it have by themselves."""
-    asked, masses = asked.sort_by("block"), masses.sort_by("block")
-    distinct, number, _, bounds = _numbered(asked)
-    taken, lower = (np.bincount(number, unpacked(masses[name], np.float32)[0], len(distinct))
-                    for name in ("taken", "lower"))
-    count = np.bincount(number, unpacked_counts(asked["counts"], np.diff(bounds)), len(distinct))
-    full = taken > 1 - _NOTHING
-    left = np.where(full, 1 / (count + 1), 1 - taken)
-    # A negative weight says that count(h) is one higher.
-    alpha = np.where(taken > 0, left / np.maximum(1 - lower, 1e-12), 1) * np.where(full, -1, 1)
-    n = len(asked)
-    return pa.table([asked["block"], pa.array([_CONTEXT] * n, pa.int32()), asked["part"],
-                     *packed([alpha[number].astype(np.float32)], bounds), pa.nulls(n, pa.list_(pa.int64()))],
-                    ["block", "kind", "part", "found", "stats"])
+def _backoff(length: int):
+    def of(key: tuple[pa.Scalar, ...], masses: pa.Table) -> pa.Table:
+        distinct, number, _, bounds = _numbered(masses)
+        alpha = _weights(*(np.bincount(number, unpacked(masses[name], np.float32)[0], len(distinct))
+                           for name in ("taken", "lower")))
+        n = len(masses)
+        return pa.table([masses["block"], pa.array([1 - length] * n, pa.int32()), masses["part"],
+                         *packed([alpha[number].astype(np.float32)], bounds), pa.nulls(n, pa.list_(pa.int64()))],
+                        ["block", "kind", "part", "found", "stats"])
+    return of
 
 
-def _scores(parts: int):
+def _scores(order: int, parts: int):
     def of(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _Tokens(block)
+        tokens = _Tokens(block, order)
         model = _Model(tokens, answers, parts)
         n, rows = len(tokens.block), tokens.rows
-        count, pair = model.words[tokens.token], model.pairs[tokens.pair]
-        alpha = model.found[_CONTEXT][tokens.context]
-        before = np.maximum(model.words[tokens.context] + (alpha < 0), 1)
-        own = model.by_pair[np.minimum(pair, DISCOUNTED + 1)] * pair / before
-        chance = np.where(pair > 0, own, abs(alpha) * model.chance[tokens.token])
+        count = model.counts[1][tokens.grams[1].number]
         base = np.log10((count + 0.5) / (model.all + 0.5 * (model.known + 1)))
         return pa.table([
             tokens.block["doc_id"], pa.array(np.bincount(rows, minlength=n)),
             pa.array(np.bincount(rows[count > 0], minlength=n)), pa.array([model.all] * n, pa.int64()),
-            pa.array(np.bincount(rows, base, n)), pa.array(np.bincount(rows, np.log10(chance), n)),
+            pa.array(np.bincount(rows, base, n)), pa.array(np.bincount(rows, np.log10(model.chances(order)), n)),
             rest_of(tokens.block),
         ], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "rest"])
     return of
 
 
-def katz_scores(docs: DataFrame) -> DataFrame:
+def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score rows of (doc_id, text, learn boolean, ...) with a model of the rows marked ``learn``.
 
-    Returns doc_id, n_tokens, n_known (tokens that the model knows),
-    train_tokens, base_score (a smoothed model of single tokens), score (both
-    log10 probabilities of the text), and ``rest``, a struct of the other columns.
+    ``order`` is the length of the longest n-grams.  Returns doc_id, n_tokens,
+    n_known (tokens that the model knows), train_tokens, base_score (a smoothed
+    model of single tokens), score (both log10 probabilities of the text), and
+    ``rest``, a struct of the other columns.
     """
     spark = docs.sparkSession
     ship_package(spark)
     parts = part_count(spark) // 2
     blocks = text_blocks(docs.withColumn("learn", F.coalesce("learn", F.lit(False))), per_partition=2)
     texts = blocks.groupBy("block")
-    schema = "block int, part int, low binary, high binary, counts binary"
-    asked = {kind: texts.applyInArrow(_asked(kind, parts), schema) for kind in (_WORD, _PAIR)}
+    keys = "block int, part int, low binary, high binary"
     begin = int(_BEGIN % np.uint64(parts))
-    counts = [asked[kind].groupBy("part").applyInArrow(_totals(kind, begin), _ANSWER) for kind in asked]
-    # Dealt by block here, the counts are computed once for both of their uses.
-    known = counts[0].unionAll(counts[1]).repartition("block")
-    masses = texts.cogroup(known.groupBy("block")).applyInArrow(
-        _masses(parts), "block int, part int, taken binary, lower binary")
-    backoff = asked[_WORD].groupBy("part").cogroup(masses.groupBy("part")).applyInArrow(_backoff, _ANSWER)
+    answers = None
+    for length in range(1, order + 1):
+        known = texts if answers is None else texts.cogroup(answers.groupBy("block"))
+        asked = known.applyInArrow(_asked(length, parts), f"{keys}, counts binary, alone array<bigint>")
+        # Dealt by block here, answers are computed once for all of their uses.
+        counts = asked.groupBy("part").applyInArrow(_totals(length, begin), _ANSWER).repartition("block")
+        answers = counts if answers is None else answers.unionAll(counts)
+        if length > 1:
+            masses = texts.cogroup(answers.groupBy("block")).applyInArrow(
+                _masses(length, parts), f"{keys}, taken binary, lower binary")
+            answers = answers.unionAll(
+                masses.groupBy("part").applyInArrow(_backoff(length), _ANSWER).repartition("block"))
     rest = blocks.schema["rest"].dataType.simpleString()
-    return texts.cogroup(known.unionAll(backoff.repartition("block")).groupBy("block")).applyInArrow(
-        _scores(parts), "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(
+        _scores(order, parts), "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
         f"base_score double, score double, rest {rest}")
 
 

@@ -2,6 +2,9 @@
 
 import math
 import os
+import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from mentionlab.llm import token_counts as C
 from mentionlab.llm.fingerprints import likeness, with_fingerprint
 from mentionlab.llm.importance import resample
-from mentionlab.llm.katz import katz_scores
+from mentionlab.llm.katz import discounts, katz_scores
 from mentionlab.llm.mixing import mix_sources
 from mentionlab.llm.toxicity import drop_toxic, fit_toxicity, toxicity, toxicity_job
 from mentionlab.llm.url_filter import judge_urls
@@ -79,6 +82,46 @@ def test_katz_probabilities_sum_to_one(spark, odd_docs, no_docs):
     assert tuple(nothing) == (0, 0.0)
 
 
+def katz_by_hand(learned, order):
+    """The probability of a word after a tuple of words, from lists of words with both ends."""
+    seen = [Counter(tuple(t[k:k + n]) for t in learned for k in range(len(t) - n + 1)) for n in range(order + 1)]
+    del seen[1][("<",)]
+    rates = [discounts([list(c.values()).count(k) for k in range(1, 7)]) for c in seen]
+
+    @cache
+    def after(before):
+        """Known words with their probabilities, and what one not seen here has to be multiplied by."""
+        counts = {g[-1]: n for g, n in seen[len(before) + 1].items() if g[:-1] == before}
+        total = sum(counts.values())
+        own = {w: rates[len(before) + 1][min(n, 6)] * n / total for w, n in counts.items()}
+        if before and own and sum(own.values()) > 1 - 1e-6:
+            own = {w: p * total / (total + 1) for w, p in own.items()}
+        left = 1 - sum(own.values())
+        return own, left / (1 - sum(chance(w, before[1:]) for w in own)) if before and own else 1 if before else left
+
+    def chance(word, before):
+        own, left = after(before)
+        return own[word] if word in own else left * chance(word, before[1:]) if before else left
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_katz_scores_equal_recursion_by_hand(spark, order):
+    pick, words = random.Random(3), "a b c d e f g h i j k l".split()
+    texts = [[words[min(int(pick.expovariate(0.4)), 11)] for _ in range(pick.randrange(1, 12))] for _ in range(150)]
+    # A context after which one word is frequent and no other occurs, so that discounts leave nothing.
+    texts = [*texts[:100], *[["x", "y", "z"]] * 9, *texts[100:], ["x", "y", "a"], ["y", "z", "new", "x"]]
+    docs = [(k, " ".join(t), k < 109) for k, t in enumerate(texts)]
+    by_hand = katz_by_hand([["<", *t, ">"] for t in texts[:109]], order)
+    wanted = {}
+    for k, text in enumerate(texts):
+        whole = ("<", *text, ">")
+        wanted[k] = sum(math.log10(by_hand(whole[i], whole[max(0, i - order + 1):i])) for i in range(1, len(whole)))
+    found = katz_scores(spark.createDataFrame(docs, "doc_id bigint, text string, learn boolean"), order).collect()
+    assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(wanted, abs=1e-4)
+
+
 def test_mix_keeps_weights_and_repetition_limit(spark, odd_docs, no_docs):
     rows = [(k, "big" if k < 900 else None, "w " * 10) for k in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
