@@ -115,5 +115,8 @@ def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged."""
-    leaked = find_leaks(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    # Rows are told apart by id and text, since an id can be missing or repeated.
+    key = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.col("text")).cast("binary"))
+    items = benchmark.select(F.md5(F.col("text").cast("binary")).alias("item_id"), "text")
+    leaked = find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, key == F.col("leaked"), "left_anti")

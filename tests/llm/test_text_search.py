@@ -115,6 +115,8 @@ def test_leaks_with_replaced_words_are_found(spark, odd_docs, no_docs):
     left = drop_leaks(odd_docs, benchmark)
     assert left.columns == odd_docs.columns and left.count() == odd_docs.count()
     assert drop_leaks(no_docs, benchmark).count() == 0
+    assert sorted(map(tuple, drop_leaks(docs, benchmark).collect()), key=repr) == [
+        (3, " ".join(item[::2])), (5, "too short"), (5, None)]
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
