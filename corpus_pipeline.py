@@ -27,9 +27,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; those of which nothing is left go."""
-    kept = remove_repeats(docs)
-    return kept.filter("text is not null and text != ''")
+    """Documents without the passages that an earlier one holds; those that this empties go."""
+    return remove_repeats(docs, keep_emptied=False)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -281,14 +281,17 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         _cut, f"doc_id bigint, kept binary, n_removed bigint, n_spans bigint, rest {rest}")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """The documents without their repeated passages; characters that were cut in half go as well.
 
-    Texts of which nothing is left stay as empty texts.  ``n_chars``, if there, is counted anew.
+    Texts of which nothing is left stay as empty texts, or go if ``keep_emptied`` is false.
+    ``n_chars``, if there, is counted anew.
     """
     kept = find_repeats(docs)
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     clean = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
+    if not keep_emptied:
+        kept = kept.filter((F.col("n_removed") == 0) | (clean != ""))
     new = {"doc_id": F.col("doc_id"), "text": clean, "n_chars": F.length(clean).cast("long")}
     return kept.select(*[new.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
 

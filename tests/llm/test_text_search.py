@@ -144,3 +144,11 @@ def test_excerpts_of_long_items_are_found(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:59]))], "item_id bigint, text string")
     found = {(r["doc_id"], r["item_id"]): r["matched_words"] for r in find_leaks(docs, benchmark).collect()}
     assert found == {(0, 1): 100, (1, 1): 29, (1, 2): 29, (2, 1): 13, (5, 1): 13, (5, 2): 13}
+
+
+def test_only_documents_emptied_by_removal_go(spark):
+    passage = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (3, ""), (4, None)], "doc_id bigint, text string")
+    left = remove_repeats(docs, keep_emptied=False).collect()
+    assert sorted(r["doc_id"] for r in left) == [1, 3, 4]
+    assert remove_repeats(docs).count() == 4
