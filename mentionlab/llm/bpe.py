@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -53,7 +54,7 @@ def _tokenizer(definition: str) -> tuple:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         _LOADED[definition] = tokenizer, Remembered(lambda new: [
-            np.array(x.ids, np.int32).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+            array("i", x.ids).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
     return _LOADED[definition]
 
 

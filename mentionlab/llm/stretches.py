@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 CUT = re.compile(r"(?<=\S) ")
 
-MOST_REMEMBERED = 20_000_000
+MOST_REMEMBERED = 10_000_000
 """Characters of stretches that a worker remembers before it starts afresh."""
 
 
