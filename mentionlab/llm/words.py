@@ -109,6 +109,17 @@ def letter_runs(column: pa.Array, prefixes: tuple[int, ...] = ()) -> tuple[list[
     return found, np.searchsorted(at, starts)
 
 
+def term_runs(column: pa.Array) -> Words:
+    """Hashes of all runs of letters, digits and characters outside ASCII."""
+    data, starts = utf8(column)
+    gap = ~(((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 48) & (data <= 57) | (data >= 128))
+    if gap.all():
+        return Words(np.empty(0, np.uint64), np.zeros(len(starts), np.int64))
+    first = _heads(data, starts, gap)
+    at = np.flatnonzero(first)
+    return Words(mix(np.add.reduceat(_values(data, gap, first, at)[0], at)), np.searchsorted(at, starts))
+
+
 def shingles(found: Words, size: int) -> Words:
     """Hashes of each run of ``size`` words; a shorter text has its whole sequence as one."""
     hashes, bounds = found
