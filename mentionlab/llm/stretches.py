@@ -1,8 +1,8 @@
 """Texts as stretches that a tokenizer encodes one by one, each distinct one once.
 
-A text is cut at every space that follows a character other than white space.
-The tokenizers used here never merge across such a place, so the tokens of a
-text are those of its stretches end to end.  Words repeat, and so most
+A text is cut at every space that follows a character other than white space,
+unless the text ends with it.  The tokenizers used here never merge across such
+a place, so the tokens of a text are those of its stretches end to end.  Words repeat, and so most
 stretches of a corpus are looked up instead of encoded.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 
-CUT = re.compile(r"(?<=\S) ")
+CUT = re.compile(r"(?<=\S) (?!\Z)")
 
 MOST_REMEMBERED = 10_000_000
 """Characters of stretches that a worker remembers before it starts afresh."""
