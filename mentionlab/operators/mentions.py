@@ -6,27 +6,26 @@ the match is a nested-loop join with the catalog broadcast to every task: the
 comment side is never shuffled.  The catalog is collected once, bounded, to
 prove that it is small enough to broadcast.
 
-A catalog over the bound is split into chunks that are each proven small and
-broadcast in turn, so every pair is matched in the same way.
+A catalog over the bound is matched by way of short runs of characters that a
+text shares with the names of few pairs; see ``anchors``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlab.functions.text import community_slug
+from mentionlab.operators.anchors import match_anchored
 from mentionlab.schemas import MENTION_COLUMNS
-from mentionlab.session import checkpoint_root
 
 # Communities where every tracked pair counts, besides each pair's own slugs.
 GENERAL_COMMUNITIES = ("gadgets", "technology")
 
-# Largest catalog broadcast in one piece.  Each pair is two short names, so
-# this keeps the broadcast well under a megabyte.
+# Largest catalog that every comment is compared with as a whole.  Each pair is
+# two short names, so this keeps the broadcast well under a megabyte.
 MAX_BROADCAST_PAIRS = 20_000
 
 
@@ -69,28 +68,7 @@ def _matched(clean: DataFrame, catalog: DataFrame, general: Sequence[str] | None
             # accepts reach the join.
             comments = clean.where(F.col("subreddit").isin(*sorted(allowed)))
         return _match(comments, pairs, general)
-    n_pairs = pairs.count()
-    n_chunks = math.ceil(2 * n_pairs / max_pairs)
-    checkpoint_root(clean.sparkSession)
-    while True:
-        # A per-row salt spreads even repeated pairs; the checkpoint keeps
-        # the assignment fixed for every chunk's join.
-        salt = F.monotonically_increasing_id()
-        chunked = pairs.withColumn(
-            "_chunk", F.pmod(F.xxhash64("brand", "product", salt), F.lit(n_chunks))).checkpoint()
-        # Each chunk is broadcast on its own, so each must be proven small.
-        largest = chunked.groupBy("_chunk").count().agg(F.max("count")).first()[0]
-        if largest <= max_pairs:
-            break
-        n_chunks *= 2
-    parts = [
-        _match(clean, chunked.where(F.col("_chunk") == c).drop("_chunk"), general)
-        for c in range(n_chunks)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return match_anchored(clean, pairs, None if general is None else _community_filter(general))
 
 
 def mention_join(clean: DataFrame, catalog: DataFrame,

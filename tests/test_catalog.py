@@ -11,7 +11,7 @@ from mentionlab.sources.catalog import catalog_load
 from tests.oracle import assert_same_bag, rows_of
 
 
-def test_large_catalog_is_matched_in_chunks(spark, sf001):
+def test_large_catalog_gives_the_same_mentions(spark, sf001):
     clean = C.clean_comments(read_comments(spark, sf001))
     catalog = read_catalog(spark, sf001)
     matched = M.find_mentions(clean, catalog, max_pairs=3)
@@ -20,16 +20,16 @@ def test_large_catalog_is_matched_in_chunks(spark, sf001):
     assert_same_bag(joined, sf001, core.MENTION_JOIN_SQL)
 
 
-def test_large_catalog_in_chunks_on_odd_rows(spark, odd):
+def test_large_catalog_on_odd_rows(spark, odd):
     clean = C.clean_comments(read_comments(spark, odd))
     catalog = read_catalog(spark, odd)
-    chunked = M.find_mentions(clean, catalog, max_pairs=3)
-    assert_same_bag(chunked, odd, core.FIND_MENTIONS_SQL)
+    found = M.find_mentions(clean, catalog, max_pairs=3)
+    assert_same_bag(found, odd, core.FIND_MENTIONS_SQL)
     joined = M.mention_join(clean, catalog, max_pairs=2)
     assert_same_bag(joined, odd, core.MENTION_JOIN_SQL)
 
 
-def test_chunks_match_blank_null_and_repeated_names_alike(spark):
+def test_large_catalog_matches_blank_null_and_repeated_names_alike(spark):
     # Made-up catalog rows as they come before normalisation.
     catalog = spark.createDataFrame(
         [("Quell", "Q5"), ("Quell", "Q50"), ("Quell", "Q5"), ("", "Q5"), (None, "Q5"), ("Norvik", None)],
@@ -37,9 +37,9 @@ def test_chunks_match_blank_null_and_repeated_names_alike(spark):
     clean = spark.createDataFrame(
         [(1, "Quell Q50 beats Q5", "gadgets"), (2, "Norvik Hub", "gadgets"), (3, None, "gadgets")],
         "id int, body string, subreddit string")
-    whole = rows_of(M.mention_join(clean, catalog))
+    whole = sorted(rows_of(M.mention_join(clean, catalog)))
     assert len(whole) == 4
-    assert rows_of(M.mention_join(clean, catalog, max_pairs=1)) == whole
+    assert sorted(rows_of(M.mention_join(clean, catalog, max_pairs=1))) == whole
 
 
 def test_csv_catalog(spark, odd):
