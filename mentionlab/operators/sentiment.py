@@ -31,6 +31,13 @@ LABEL_ARRAY_TYPE = "array<struct<result:string>>"
 
 _WS = r"[\s\x1c-\x1f]"
 _TOKEN = r"[^ \t\n\x0B\f\r]+"
+_GAP = r"[ \t\n\x0B\f\r]"
+_PUNCTUATION = r"[^\p{L}\p{N} \t\n\x0B\f\r]"
+
+# On lower-case text: the gap after a clause, a token that negates, and a term.
+_CLAUSE_END = rf"(?<=[,;:]){_GAP}+"
+_NEGATOR = rf"(?<![^ \t\n\x0B\f\r])(?:{_PUNCTUATION}*+not?|[^ \t\n\x0B\f\r]*n't){_PUNCTUATION}*+(?={_GAP}|\z)"
+_TERM = r"[\p{L}\p{N}](?:[^ \t\n\x0B\f\r]*[\p{L}\p{N}])?"
 
 
 def non_terminal_dot_condition(abbreviations: Sequence[str]) -> str:
@@ -143,6 +150,20 @@ def sentence_features(tokens: DataFrame, id_col: str = "text_id",
     return t.select(*sent, *keep, "token_no", feature.alias(out))
 
 
+def feature_array(sentence: Column) -> Column:
+    """A sentence's distinct features, as ``sentence_features`` gives them to its tokens.
+
+    Each clause is cut at its negators, so that every other piece of it is
+    negated; no token needs to know the ones before it."""
+    def of_piece(piece: Column, number: Column) -> Column:
+        terms = F.regexp_extract_all(piece, F.lit(_TERM), 0)
+        return F.when(number % 2 == 1, F.transform(terms, lambda t: F.concat(F.lit("not_"), t))).otherwise(terms)
+
+    clauses = F.split(F.lower(sentence), _CLAUSE_END)
+    pieces = F.transform(clauses, lambda c: F.flatten(F.transform(F.split(c, _NEGATOR), of_piece)))
+    return F.array_distinct(F.flatten(pieces))
+
+
 def label_of(margin: Column) -> Column:
     return (F.when(margin > 0, F.lit(POSITIVE))
             .when(margin < 0, F.lit(NEGATIVE))
@@ -221,7 +242,13 @@ def label_texts(docs: DataFrame, weights: DataFrame,
     """Sentence labels of every document: ``id_col``, ``sentence_no``,
     ``margin``, ``result``."""
     sentences = sentence_table(docs, abbreviations, id_col=id_col, text_col=text_col)
-    return sentence_sentiment(token_table(sentences, id_col), weights, id_col)
+    features = sentences.select(id_col, "sentence_no", F.explode_outer(feature_array(F.col("sentence"))).alias("feature"))
+    # Most features have no weight; only polar ones are added up.
+    w = broadcast_if_small(weights.where("weight != 0").select("feature", "weight"))
+    key = F.coalesce("feature", F.concat(F.lit("\u0000"), F.col(id_col).cast("string")))
+    return (features.withColumn("feature", key).join(w, "feature", "left").groupBy(id_col, "sentence_no")
+            .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("margin"))
+            .withColumn("result", label_of(F.col("margin"))))
 
 
 def label_arrays(sentence_labels: DataFrame, id_col: str = "text_id") -> DataFrame:
@@ -365,11 +392,8 @@ def sentiment_weights(examples: DataFrame, min_count: int = 1,
         F.col("text").isNotNull() & F.col("label").isin(POSITIVE, NEGATIVE)
     ).select("text_id", "text", "label")
     sentences = sentence_table(docs, abbreviations, keep=["label"])
-    feats = (
-        sentence_features(token_table(sentences, keep=["label"]), keep=["label"])
-        .where(F.col("feature").isNotNull())
-        .select("text_id", "label", "feature").distinct()
-    )
+    feats = sentences.select(
+        "text_id", "label", F.explode(feature_array(F.col("sentence"))).alias("feature")).distinct()
     twin = F.when(F.col("feature").startswith("not_"), F.substring(F.col("feature"), 5, 1 << 30)) \
         .otherwise(F.concat(F.lit("not_"), F.col("feature")))
     other = F.when(F.col("label") == POSITIVE, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE))
