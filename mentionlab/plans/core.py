@@ -78,6 +78,14 @@ SELECT year, month, author, body AS text, score, brand, product
 FROM ({FILTER_COMMUNITIES_SQL}) f
 """
 
+
+
+def with_columns(sql: str, *columns: str) -> str:
+    """A statement built on the cleaned comments that carries further columns of theirs."""
+    extra = ", ".join(columns)
+    return sql.replace("SELECT author, body,", f"SELECT {extra}, author, body,")
+
+
 AUTHOR_SCORES_SQL = rf"""
 SELECT year, month, author, brand, product, CAST(sum(score) AS BIGINT) AS score
 FROM ({FIND_MENTIONS_SQL}) m

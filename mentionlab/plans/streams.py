@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlab.plans.core import FILTER_COMMUNITIES_SQL, with_columns
 from mentionlab.plans.tables import read_catalog, table_path
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, MENTION_COLUMNS
 from mentionlab.session import scratch_path
@@ -17,6 +18,19 @@ from mentionlab.streaming import comments as SC
 
 LEADERBOARD_COLUMNS = ["year", "month", "brand", "product", "rank", "author", "score"]
 
+_AT = r"""(CASE WHEN regexp_full_match(created_utc, '\s*[+-]?[0-9]+\s*')
+      THEN TRY_CAST(regexp_replace(created_utc, '^\s+|\s+$', '', 'g') AS BIGINT) END)"""
+
+STREAM_REPLY_ALERTS_SQL = rf"""
+WITH c AS (SELECT *, {_AT} AS made FROM comments
+           WHERE id IS NOT NULL AND retrieved_on - {_AT} BETWEEN 0 AND 2592000),
+m AS ({with_columns(FILTER_COMMUNITIES_SQL, "id", "made").replace("FROM comments", "FROM c")})
+SELECT DISTINCT m.brand, m.product, m.id AS mention_id, m.author, r.id AS reply_id, r.author AS replier,
+       r.made - m.made AS delay
+FROM m JOIN c r ON r.parent_id = 't1_' || m.id
+WHERE r.author <> '[deleted]' AND r.author <> m.author AND r.made - m.made BETWEEN 0 AND 86400
+"""
+
 
 def _ints(df: DataFrame, columns) -> DataFrame:
     return df.select(*[F.col(c).cast("int") if c in ("year", "month", "rank") else F.col(c)
@@ -71,3 +85,11 @@ def stream_monthly_scores_watermark_job(spark: SparkSession, tables_dir: str,
                                        read_catalog(spark, tables_dir), target,
                                        scratch_path(spark, "stream-closed-ckpt"), lateness)
     return spark.read.parquet(target)
+
+
+def stream_reply_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies to a mention within a day of it, reported as comments stream in."""
+    target = scratch_path(spark, "stream-alerts")
+    SC.stream_reply_alerts(_stream(spark, tables_dir), read_catalog(spark, tables_dir), target,
+                           scratch_path(spark, "stream-alerts-ckpt"))
+    return spark.read.parquet(target)

@@ -23,6 +23,7 @@ from mentionlab.operators.sizing import broadcast_if_small
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, KEY, RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
 from mentionlab.session import checkpoint_root, ship_package
 from mentionlab.sources.json_lines import parse_json_lines
+from mentionlab.sources.replace import finish_replace, replace_table
 
 SLICE = ["year", "month", "brand", "product"]
 
@@ -80,6 +81,40 @@ def stream_mentions(stream: DataFrame, catalog: DataFrame, target: str, checkpoi
                 .outputMode("append").trigger(availableNow=True).start(target))
 
 
+def reply_alerts(comments: DataFrame, catalog: DataFrame, hours: int = 24, late_days: int = 30) -> DataFrame:
+    """Replies by others to a mention, written at most ``hours`` after it.
+
+    Comments count if they were retrieved 0 to ``late_days`` after they were
+    written.  On a stream both sides wait for each other: a mention and a reply
+    are kept until the newest comment is so much younger that no partner can
+    arrive any more.  Rows: the pair, ``mention_id`` and its ``author``,
+    ``reply_id``, ``replier`` and ``delay`` in seconds, each once."""
+    at = epoch_seconds("created_utc")
+    known = (comments.where(F.col("id").isNotNull() & (F.col("retrieved_on") - at).between(0, late_days * 86_400))
+             .withColumn("at", at))
+    # A row exactly at the watermark would be dropped.
+    late = f"{late_days * 86_400 + 1} seconds"
+    clean = C.clean_comments(known, extra_columns=["id", "at"])
+    mentions = (M.find_mentions(clean, catalog, extra_columns=["id", "at"])
+                .select("brand", "product", F.col("id").alias("mention_id"), "author", F.concat(F.lit("t1_"), "id").alias("answered"),
+                        F.col("at").alias("said"), F.timestamp_seconds("at").alias("said_time")).withWatermark("said_time", late))
+    replies = (known.where(F.col("parent_id").startswith("t1_") & (F.col("author") != C.TOMBSTONE))
+               .select("parent_id", F.col("id").alias("reply_id"), F.col("author").alias("replier"),
+                       F.col("at").alias("replied"), F.timestamp_seconds("at").alias("reply_time")).withWatermark("reply_time", late))
+    near = (F.col("reply_time") >= F.col("said_time")) & (
+        F.col("reply_time") <= F.col("said_time") + F.expr(f"INTERVAL {hours} HOURS"))
+    found = mentions.join(replies, (F.col("answered") == F.col("parent_id")) & near & (F.col("replier") != F.col("author")))
+    columns = ["brand", "product", "mention_id", "author", "reply_id", "replier", "delay"]
+    return (found.withColumn("delay", F.col("replied") - F.col("said")).select(*columns, "reply_time")
+            .dropDuplicates([*columns, "reply_time"]).select(*columns))
+
+
+def stream_reply_alerts(stream: DataFrame, catalog: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Append each reply alert to a Parquet table once both its comments have arrived."""
+    return _run(reply_alerts(stream, catalog).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                .outputMode("append").trigger(availableNow=True).start(target))
+
+
 def _eq(a: DataFrame, b: DataFrame, cols: Sequence[str]):
     cond = None
     for c in cols:
@@ -102,10 +137,10 @@ def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str],
     """Replace the rows of ``path`` whose key appears in ``updates``.
 
     With ``partition_by``, only the partitions the updates touch are read and
-    rewritten (dynamic partition overwrite); the merged rows are checkpointed
-    first, so the write never reads the files it replaces."""
+    rewritten.  They are replaced by way of a complete copy, so a stop loses no
+    rows, and the next call completes what a stopped one left."""
     spark = updates.sparkSession
-    checkpoint_root(spark)
+    finish_replace(spark, path, partition_by, only_given=bool(partition_by))
     columns = updates.columns
     existing = _read_existing(spark, path)
     merged = updates
@@ -124,13 +159,7 @@ def upsert_by_key(updates: DataFrame, path: str, key: Sequence[str],
         keys = updates.select(*key)
         kept = existing.join(keys, _eq(existing, keys, key), "left_anti")
         merged = kept.unionByName(updates)
-    merged = merged.checkpoint()
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    replace_table(merged, path, partition_by, only_given=bool(partition_by))
 
 
 def _foreach_upsert(stream_agg: DataFrame, checkpoint: str,

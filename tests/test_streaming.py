@@ -1,10 +1,12 @@
 """Streaming jobs end equal to their batch counterparts, across restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from mentionlab.plans import analytics, core, streams
 from mentionlab.plans.tables import read_catalog, read_comments
 from mentionlab.session import scratch_path
+from mentionlab.sources import replace
 from mentionlab.streaming import comments as SC
 from tests.oracle import assert_same_bag, rows_of
 
@@ -108,3 +110,40 @@ def test_stream_mentions_restart_without_loss_or_duplicates(spark, odd):
     SC.stream_mentions(SC.read_comment_stream(spark, landing), catalog, target, ckpt)
     got = spark.read.parquet(target).select("year", "month", "author", "text", "score", "brand", "product")
     assert_same_bag(got, odd, core.FIND_MENTIONS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reply_alerts_equal_batch_across_restarts(spark, request, which):
+    tables = request.getfixturevalue(which)
+    raw = read_comments(spark, tables)
+    catalog = read_catalog(spark, tables)
+    cuts = raw.approxQuantile("retrieved_on", [0.3, 0.6], 0.01)
+    landing, target, ckpt = (scratch_path(spark, n) for n in ("alerts-landing", "alerts-out", "alerts-ckpt"))
+    at = F.coalesce("retrieved_on", F.lit(0))
+    # Comments arrive in the order in which they were retrieved; the query stops after each step.
+    for low, high in zip([-1, *cuts], [*cuts, 1e12]):
+        raw.where((at > low) & (at <= high)).coalesce(2).write.mode("append").parquet(landing)
+        SC.stream_reply_alerts(SC.read_comment_stream(spark, landing), catalog, target, ckpt)
+    assert assert_same_bag(spark.read.parquet(target), tables, streams.STREAM_REPLY_ALERTS_SQL) > 0
+
+
+def test_stop_while_totals_are_replaced_loses_none(spark, monkeypatch):
+    path, key = scratch_path(spark, "totals"), ["month", "author"]
+    rows = [(m, a, 1) for m in (1, 2) for a in ("ann", "bob")]
+    SC.upsert_by_key(spark.createDataFrame(rows, "month int, author string, score int"), path, key, ["month"])
+    change = spark.createDataFrame([(1, "ann", 5), (3, "cy", 2)], "month int, author string, score int")
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    # The copy is complete, but the job stops before it replaces the table.
+    calls = []
+    finish = replace.finish_replace
+    monkeypatch.setattr(replace, "finish_replace", lambda *a, **k: finish(*a, **k) if not calls and not calls.append(1) else stop())
+    with pytest.raises(RuntimeError, match="stopped"):
+        SC.upsert_by_key(change, path, key, ["month"])
+    monkeypatch.undo()
+    later = spark.createDataFrame([(2, "bob", 7)], "month int, author string, score int")
+    SC.upsert_by_key(later, path, key, ["month"])
+    found = sorted(rows_of(spark.read.parquet(path).select("month", "author", "score")))
+    assert found == [(1, "ann", 5), (1, "bob", 1), (2, "ann", 1), (2, "bob", 7), (3, "cy", 2)]
