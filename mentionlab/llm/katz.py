@@ -38,12 +38,10 @@ from pyspark.sql import functions as F
 from mentionlab.llm.blocks import (
     by_part,
     in_order,
-    packed,
     packed_counts,
     part_count,
     rest_of,
     text_blocks,
-    unpacked,
     unpacked_counts,
 )
 from mentionlab.llm.words import mix, pieces, words
@@ -117,9 +115,32 @@ class _Tokens:
 
 
 def _packed_keys(keys: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    # 40 bits beside the part tell the keys of one part apart.
+    """How many keys each cut has, and the steps from one to the next; they ascend within a cut."""
+    # 40 bits beside the part tell the keys of one part apart.  Different n-grams that share them count as one;
+    # of a billion distinct ones in a part, one in a thousand is expected to.
     keys = keys >> np.uint64(24)
-    return packed([keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8)], bounds)
+    steps = np.diff(keys, prepend=np.uint64(0))
+    starts = bounds[:-1][bounds[:-1] < bounds[1:]]
+    steps[starts] = keys[starts]
+    return [pa.array(np.diff(bounds).astype(np.int32)), packed_counts(steps, bounds)]
+
+
+def _unpacked_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys end to end, and how many each row has."""
+    sizes = rows["n_keys"].to_numpy().astype(np.int64)
+    steps = unpacked_counts(rows["keys"], sizes)
+    sums = np.cumsum(steps, dtype=np.uint64)
+    before = np.concatenate([np.zeros(1, np.uint64), sums])[np.cumsum(sizes) - sizes]
+    return sums - np.repeat(before, sizes), sizes
+
+
+def _packed_floats(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """In 32 bits each, all lowest bytes first: the highest ones are much alike, and compress."""
+    return packed_counts(values.astype(np.float32).view(np.uint32), bounds)
+
+
+def _unpacked_floats(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    return unpacked_counts(column, sizes).astype(np.uint32).view(np.float32)
 
 
 def _asked(length: int, parts: int):
@@ -132,7 +153,7 @@ def _asked(length: int, parts: int):
         return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
                          *_packed_keys(grams.keys[asked][order], bounds), packed_counts(grams.own[asked][order], bounds),
                          pa.array(alone, pa.list_(pa.int64()))],
-                        ["block", "part", "low", "high", "counts", "alone"])
+                        ["block", "part", "n_keys", "keys", "counts", "alone"])
     return of if length > 1 else lambda key, block: of(key, block, None)
 
 
@@ -144,8 +165,7 @@ def _stats(total: np.ndarray) -> list[int]:
 
 def _numbered(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The part's distinct keys, the number of each entry's key, each key's first entry, and the rows' bounds."""
-    low, sizes = unpacked(asked["low"], np.uint32)
-    keys = low | unpacked(asked["high"], np.uint8)[0].astype(np.uint64) << np.uint64(32)
+    keys, sizes = _unpacked_keys(asked)
     distinct, first, number = np.unique(keys, return_index=True, return_inverse=True)
     return distinct, number, first, np.concatenate([[0], np.cumsum(sizes)])
 
@@ -219,9 +239,9 @@ class _Model:
             elif (kinds == 1 - length).any():
                 weights = _weights(*self.masses(length))
                 shared = np.flatnonzero(self.shared[length - 1])
-                order, _ = by_part(tokens.grams[length - 1].keys[shared], parts)
+                order, bounds = by_part(tokens.grams[length - 1].keys[shared], parts)
                 rows = answers.filter(pa.array(kinds == 1 - length)).sort_by("part")
-                weights[shared[order]] = unpacked(rows["found"], np.float32)[0]
+                weights[shared[order]] = _unpacked_floats(rows["found"], np.diff(bounds))
                 self.weights[length - 1] = np.where(weights < 0, weights / (self.counts[length - 1] + 1), weights)
 
     def _single(self, stats: list[int]) -> None:
@@ -270,21 +290,21 @@ def _masses(length: int, parts: int):
         shared = model.shared[length - 1]
         keys = tokens.grams[length - 1].keys[shared]
         order, bounds = by_part(keys, parts)
-        sums = [x[shared][order].astype(np.float32) for x in model.masses(length)]
+        sums = [_packed_floats(x[shared][order], bounds) for x in model.masses(length)]
         return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
-                         *_packed_keys(keys[order], bounds), *packed(sums, bounds)],
-                        ["block", "part", "low", "high", "taken", "lower"])
+                         *_packed_keys(keys[order], bounds), *sums],
+                        ["block", "part", "n_keys", "keys", "taken", "lower"])
     return of
 
 
 def _backoff(length: int):
     def of(key: tuple[pa.Scalar, ...], masses: pa.Table) -> pa.Table:
         distinct, number, _, bounds = _numbered(masses)
-        alpha = _weights(*(np.bincount(number, unpacked(masses[name], np.float32)[0], len(distinct))
+        alpha = _weights(*(np.bincount(number, _unpacked_floats(masses[name], np.diff(bounds)), len(distinct))
                            for name in ("taken", "lower")))
         n = len(masses)
         return pa.table([masses["block"], pa.array([1 - length] * n, pa.int32()), masses["part"],
-                         *packed([alpha[number].astype(np.float32)], bounds), pa.nulls(n, pa.list_(pa.int64()))],
+                         _packed_floats(alpha[number], bounds), pa.nulls(n, pa.list_(pa.int64()))],
                         ["block", "kind", "part", "found", "stats"])
     return of
 
@@ -318,7 +338,7 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     parts = part_count(spark) // 2
     blocks = text_blocks(docs.withColumn("learn", F.coalesce("learn", F.lit(False))), per_partition=2)
     texts = blocks.groupBy("block")
-    keys = "block int, part int, low binary, high binary"
+    keys = "block int, part int, n_keys int, keys binary"
     begin = int(_BEGIN % np.uint64(parts))
     answers = None
     for length in range(1, order + 1):
