@@ -32,6 +32,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +115,17 @@ class _Tokens:
             before = np.concatenate([[np.uint64(0)], gram[:-1]])[:len(token)]
 
 
+def _squeezed(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The counts of each cut, byte by byte, and compressed: shuffles don't exploit that some bytes are rare."""
+    by_level = zstandard.ZstdCompressor(level=1)
+    return pa.array([by_level.compress(x.as_buffer()) for x in packed_counts(counts, bounds)], pa.binary())
+
+
+def _released(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    reader = zstandard.ZstdDecompressor()
+    return unpacked_counts(pa.array([reader.decompress(x.as_buffer()) for x in column], pa.binary()), sizes)
+
+
 def _packed_keys(keys: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     """How many keys each cut has, and the steps from one to the next; they ascend within a cut."""
     # 40 bits beside the part tell the keys of one part apart.  Different n-grams that share them count as one;
@@ -122,13 +134,13 @@ def _packed_keys(keys: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     steps = np.diff(keys, prepend=np.uint64(0))
     starts = bounds[:-1][bounds[:-1] < bounds[1:]]
     steps[starts] = keys[starts]
-    return [pa.array(np.diff(bounds).astype(np.int32)), packed_counts(steps, bounds)]
+    return [pa.array(np.diff(bounds).astype(np.int32)), _squeezed(steps, bounds)]
 
 
 def _unpacked_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All keys end to end, and how many each row has."""
     sizes = rows["n_keys"].to_numpy().astype(np.int64)
-    steps = unpacked_counts(rows["keys"], sizes)
+    steps = _released(rows["keys"], sizes)
     sums = np.cumsum(steps, dtype=np.uint64)
     before = np.concatenate([np.zeros(1, np.uint64), sums])[np.cumsum(sizes) - sizes]
     return sums - np.repeat(before, sizes), sizes
@@ -136,11 +148,11 @@ def _unpacked_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed_floats(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """In 32 bits each, all lowest bytes first: the highest ones are much alike, and compress."""
-    return packed_counts(values.astype(np.float32).view(np.uint32), bounds)
+    return _squeezed(values.astype(np.float32).view(np.uint32), bounds)
 
 
 def _unpacked_floats(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
-    return unpacked_counts(column, sizes).astype(np.uint32).view(np.float32)
+    return _released(column, sizes).astype(np.uint32).view(np.float32)
 
 
 def _asked(length: int, parts: int):
@@ -151,7 +163,7 @@ def _asked(length: int, parts: int):
         # What the block knows by itself goes into the statistics by way of one part.
         alone = [_stats(grams.own[~asked])] + [[0] * _STATS] * (parts - 1)
         return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
-                         *_packed_keys(grams.keys[asked][order], bounds), packed_counts(grams.own[asked][order], bounds),
+                         *_packed_keys(grams.keys[asked][order], bounds), _squeezed(grams.own[asked][order], bounds),
                          pa.array(alone, pa.list_(pa.int64()))],
                         ["block", "part", "n_keys", "keys", "counts", "alone"])
     return of if length > 1 else lambda key, block: of(key, block, None)
@@ -170,19 +182,29 @@ def _numbered(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return distinct, number, first, np.concatenate([[0], np.cumsum(sizes)])
 
 
+def _total(asked: pa.Table, number: np.ndarray, bounds: np.ndarray, n_keys: int) -> np.ndarray:
+    """How often the learned texts of all blocks have each key."""
+    return np.bincount(number, _released(asked["counts"], np.diff(bounds)), n_keys).astype(np.int64)
+
+
+def _shared(number: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Which entries are of keys that several blocks and learned texts have."""
+    return ((np.bincount(number, minlength=len(total)) > 1) & (total > 0))[number]
+
+
 def _totals(length: int, begin_part: int):
     def of(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
         distinct, number, first, bounds = _numbered(asked)
-        total = np.bincount(number, unpacked_counts(asked["counts"], np.diff(bounds)), len(distinct)).astype(np.int64)
+        total = _total(asked, number, bounds, len(distinct))
         # The lowest bit marks one entry of each key, so that sums over blocks take every key once; the next one
-        # marks keys that several blocks have.
-        found = (total[number] << 2 | (np.bincount(number, minlength=len(distinct)) > 1)[number] << 1).astype(np.uint64)
+        # marks learned keys that several blocks have.
+        found = (total[number] << 2 | _shared(number, total) << 1).astype(np.uint64)
         found[first] |= np.uint64(1)
         if length == 1 and key[0].as_py() == begin_part:
             total = total[distinct != _BEGIN >> np.uint64(24)]
         stats = np.sum([_stats(total), *asked["alone"].to_pylist()], axis=0).tolist()
         n = len(asked)
-        return pa.table([asked["block"], pa.array([length] * n, pa.int32()), asked["part"], packed_counts(found, bounds),
+        return pa.table([asked["block"], pa.array([length] * n, pa.int32()), asked["part"], _squeezed(found, bounds),
                          pa.array([stats] * n, pa.list_(pa.int64()))],
                         ["block", "kind", "part", "found", "stats"])
     return of
@@ -224,13 +246,13 @@ class _Model:
             asked = np.flatnonzero(self.asked(length))
             order, bounds = by_part(grams.keys[asked], parts)
             rows = answers.filter(pa.array(kinds == length)).sort_by("part")
-            found = unpacked_counts(rows["found"], np.diff(bounds))
+            found = _released(rows["found"], np.diff(bounds))
             self.counts[length], self.owned[length] = grams.own.copy(), np.ones(len(grams.keys), bool)
             self.counts[length][asked[order]] = found >> np.uint64(2)
             self.owned[length][asked[order]] = found & np.uint64(1) == 1
             # Those that learned texts and several blocks have; all else about the others is known here.
             self.shared[length] = np.zeros(len(grams.keys), bool)
-            self.shared[length][asked[order]] = (found & np.uint64(2) == 2) & (found > 3)
+            self.shared[length][asked[order]] = found & np.uint64(2) == 2
             # A block has one row from every part, so they add up to the statistics of all texts.
             stats = np.sum(rows["stats"].to_pylist(), axis=0).tolist()
             self.discounts[length] = discounts(stats[2:])
@@ -291,15 +313,18 @@ def _masses(length: int, parts: int):
         keys = tokens.grams[length - 1].keys[shared]
         order, bounds = by_part(keys, parts)
         sums = [_packed_floats(x[shared][order], bounds) for x in model.masses(length)]
-        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
-                         *_packed_keys(keys[order], bounds), *sums],
-                        ["block", "part", "n_keys", "keys", "taken", "lower"])
+        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *sums],
+                        ["block", "part", "taken", "lower"])
     return of
 
 
 def _backoff(length: int):
-    def of(key: tuple[pa.Scalar, ...], masses: pa.Table) -> pa.Table:
-        distinct, number, _, bounds = _numbered(masses)
+    """Weights of the contexts that several blocks have; the part knows their keys from the blocks' questions."""
+    def of(key: tuple[pa.Scalar, ...], masses: pa.Table, asked: pa.Table) -> pa.Table:
+        masses, asked = masses.sort_by("block"), asked.sort_by("block")
+        distinct, number, _, bounds = _numbered(asked)
+        shared = _shared(number, _total(asked, number, bounds, len(distinct)))
+        number, bounds = number[shared], np.concatenate([[0], np.cumsum(shared)])[bounds]
         alpha = _weights(*(np.bincount(number, _unpacked_floats(masses[name], np.diff(bounds)), len(distinct))
                            for name in ("taken", "lower")))
         n = len(masses)
@@ -340,7 +365,7 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     texts = blocks.groupBy("block")
     keys = "block int, part int, n_keys int, keys binary"
     begin = int(_BEGIN % np.uint64(parts))
-    answers = None
+    answers = before = None
     for length in range(1, order + 1):
         known = texts if answers is None else texts.cogroup(answers.groupBy("block"))
         asked = known.applyInArrow(_asked(length, parts), f"{keys}, counts binary, alone array<bigint>")
@@ -349,9 +374,10 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         answers = counts if answers is None else answers.unionAll(counts)
         if length > 1:
             masses = texts.cogroup(answers.groupBy("block")).applyInArrow(
-                _masses(length, parts), f"{keys}, taken binary, lower binary")
-            answers = answers.unionAll(
-                masses.groupBy("part").applyInArrow(_backoff(length), _ANSWER).repartition("block"))
+                _masses(length, parts), "block int, part int, taken binary, lower binary")
+            answers = answers.unionAll(masses.groupBy("part").cogroup(before.groupBy("part"))
+                                       .applyInArrow(_backoff(length), _ANSWER).repartition("block"))
+        before = asked
     rest = blocks.schema["rest"].dataType.simpleString()
     return texts.cogroup(answers.groupBy("block")).applyInArrow(
         _scores(order, parts), "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
