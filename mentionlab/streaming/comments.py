@@ -20,6 +20,7 @@ from mentionlab.operators import clean as C
 from mentionlab.operators import mentions as M
 from mentionlab.operators import reports as R
 from mentionlab.operators.sizing import broadcast_if_small
+from mentionlab.operators.threads import DAY, discussion_sessions
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, KEY, RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
 from mentionlab.session import checkpoint_root, ship_package
 from mentionlab.sources.json_lines import parse_json_lines
@@ -115,6 +116,36 @@ def stream_reply_alerts(stream: DataFrame, catalog: DataFrame, target: str, chec
                 .outputMode("append").trigger(availableNow=True).start(target))
 
 
+def stream_discussion_sessions(stream: DataFrame, catalog: DataFrame, target: str, mentions: str,
+                               checkpoint: str, gap: int = DAY, buckets: int = 64) -> StreamingQuery:
+    """Keep the sessions of each thread and pair up to date at ``target``.
+
+    Arriving mentions are stored in the folder ``mentions``, and the sessions of
+    the threads they belong to are formed anew, since a late mention can join
+    two of them.  Both tables are split by thread, so other parts are not read.
+    A batch that is repeated after a stop replaces its own mentions."""
+    key = ["link_id", "brand", "product"]
+    found = M.find_mentions(C.clean_comments(stream, extra_columns=["id", "link_id"]), catalog,
+                            extra_columns=["id", "link_id", "created_utc"]).where("link_id is not null")
+    rows = found.select(*key, "id", "author", "created_utc",
+                        F.pmod(F.xxhash64("link_id"), F.lit(buckets)).cast("int").alias("thread_bucket"))
+
+    def update(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("thread_bucket").parquet(f"{mentions}/batch={number}")
+        new = spark.read.schema(batch.schema).option("basePath", mentions).parquet(f"{mentions}/batch={number}")
+        touched = [row[0] for row in new.select("thread_bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = spark.read.schema(batch.schema).parquet(mentions).where(F.col("thread_bucket").isin(touched))
+        sessions = discussion_sessions(stored.join(new.select(*key).distinct(), key, "left_semi"), gap)
+        bucket = F.pmod(F.xxhash64("link_id"), F.lit(buckets)).cast("int")
+        upsert_by_key(sessions.withColumn("thread_bucket", bucket), target, key, ["thread_bucket"])
+
+    return _run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
+
+
 def _eq(a: DataFrame, b: DataFrame, cols: Sequence[str]):
     cond = None
     for c in cols:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from mentionlab.plans import analytics, core, streams
+from mentionlab.plans import analytics, core, streams, threads
 from mentionlab.plans.tables import read_catalog, read_comments
 from mentionlab.session import scratch_path
 from mentionlab.sources import replace
@@ -127,6 +127,15 @@ def test_reply_alerts_equal_batch_across_restarts(spark, request, which):
     assert assert_same_bag(spark.read.parquet(target), tables, streams.STREAM_REPLY_ALERTS_SQL) > 0
 
 
+def test_streamed_sessions_equal_batch(spark, odd):
+    landing, target, ckpt, held = (scratch_path(spark, f"sessions-{n}") for n in ("landing", "out", "ckpt", "mentions"))
+    # Comments arrive in no order, so that later ones join sessions that were apart.
+    for folder in _landing(spark, odd):
+        spark.read.parquet(folder).write.mode("append").parquet(landing)
+        SC.stream_discussion_sessions(SC.read_comment_stream(spark, landing), read_catalog(spark, odd), target, held, ckpt)
+    assert_same_bag(spark.read.parquet(target).drop("thread_bucket"), odd, threads.DISCUSSION_SESSIONS_SQL)
+
+
 def test_stop_while_totals_are_replaced_loses_none(spark, monkeypatch):
     path, key = scratch_path(spark, "totals"), ["month", "author"]
     rows = [(m, a, 1) for m in (1, 2) for a in ("ann", "bob")]
