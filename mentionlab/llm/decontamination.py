@@ -1,23 +1,22 @@
 """Benchmark decontamination with spaced seeds.
 
-A seed is the hash of two words at a set distance; those between may differ.
-Seeds of benchmark items are joined with those of all documents.  Where enough
-of them agree on one alignment, the whole item is laid over the document and
-equal words are counted, so a leaked passage is found although words in it
-were replaced.  Everything is DataFrame expressions.
+A seed is the hash of three words at the places that a mask counts; those
+between may differ.  Seeds of benchmark items are joined with those of all
+documents.  Where enough of them agree on one alignment, the whole item is laid
+over the document and equal words are counted, so a leaked passage is found
+although words in it were replaced.  Everything is DataFrame expressions.
 
-No passage with the least share of equal words is missed, wherever the others
-were replaced: ``m`` equal words among ``n`` have ``m - 1`` steps from one to
-the next, which add up to less than ``n``, so some of them are short.  The
-distances and the number of seeds that must agree follow from that.
+No passage with half of its words equal is missed, wherever the others were
+replaced: from one equal word to the next but one are two steps, and these
+steps add up to less than twice the passage, so some of them fit a mask.  How
+many seeds must agree follows from that.
 
 An item longer than ``EXCERPT_WORDS`` is also found by an excerpt: any so many
 of its words in a row count like an item of that length.
 
 Words are runs of characters between white space, with A-Z lower-cased.  An
 item of fewer than ``PARTLY_FROM`` words must occur with all of its words in a
-row; one of fewer than ``LEAST_WORDS`` words is no evidence and is not looked
-for.  Null and empty texts match nothing.  Repeated documents and items each
+row.  Null and empty texts match nothing.  Repeated documents and items each
 count.
 """
 
@@ -28,13 +27,18 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlab.llm.row_keys import row_key
 from mentionlab.session import scratch_path
 
 LEAST_SHARE = 0.5
-LEAST_WORDS = 5
 PARTLY_FROM = 10
 EXCERPT_WORDS = 25
+EVIDENCE_WORDS = 5
 BROADCAST_SEEDS = 1_000_000
+# Places of the counted words: all threes within five words, and the one that finds 6 of 12 words left in distant pairs.
+MASKS = ((0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 1, 4), (0, 2, 4), (0, 3, 4), (0, 1, 5))
+SHORT_MASKS = {1: (0,), 2: (0, 1)}
+_REACH = 4
 
 
 def _words(text: Column) -> Column:
@@ -42,12 +46,24 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lower, F.lit("")), r"[ \t-\r]+"), "")
 
 
-def _seeds(rows: DataFrame, reach: int) -> DataFrame:
-    """The seeds (at, seed) of each row's word hashes, for all distances up to ``reach``, with the other columns."""
-    def of(distance: int) -> Column:
-        return F.transform(F.slice("hashes", 1, F.greatest(F.size("hashes") - distance, F.lit(0))), lambda x, at: F.struct(
-            at.alias("at"), F.xxhash64(F.lit(distance), x, F.get("hashes", at + distance)).alias("seed")))
-    return rows.select(*[c for c in rows.columns if c != "hashes"], F.inline(F.concat(*[of(k + 1) for k in range(reach)])))
+def _seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """The seeds (at, seed) of each row's word hashes, with the other columns; null where a mask passes the end."""
+    others = [c for c in rows.columns if c != "hashes"]
+    shifted = {f"w{k}": F.slice("hashes", k + 1, F.size("hashes")) for k in range(1 + max(map(max, masks)))}
+    each = rows.withColumns(shifted).select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
+
+    def seed(mask: tuple[int, ...]) -> Column:
+        counted = [F.col(f"w.w{k}") for k in mask]
+        return F.when(counted[-1].isNotNull(), F.xxhash64(F.lit(sum(1 << k for k in mask)), *counted))
+
+    return each.select(*others, "at", F.explode(F.array(*map(seed, masks))).alias("seed"))
+
+
+def _agreeing(equal: Column, among: Column) -> Column:
+    """The least number of seeds that ``equal`` words in place among so many have."""
+    # Of the equal - 2 spans from a word to the next but one, those that fit no mask are longer than the reach, the
+    # others 2 at least; together they are 2 * among - 4 at most.
+    return F.greatest(F.lit(1), F.ceil(((_REACH + 1) * (equal - 2) - (2 * among - 4)) / (_REACH - 1)))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
@@ -58,35 +74,38 @@ def _broadcast_if(rows: DataFrame, fits: bool) -> DataFrame:
     return F.broadcast(rows) if fits else rows
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, least_words: int = 1,
+               partly_from: int = PARTLY_FROM) -> DataFrame:
     """Pairs (doc_id, item_id, matched_words, item_words) where a document holds an item or an excerpt.
 
     ``matched_words`` is the most words of the item that are equal under one
     alignment; ``least_share`` of the item's words must be, or of any
-    ``EXCERPT_WORDS`` of them in a row.  Documents and items
-    without an id cannot be named and are left out.
+    ``EXCERPT_WORDS`` of them in a row.  Items of fewer than ``partly_from``
+    words must occur whole, and those of fewer than ``least_words`` are not
+    looked for.  Nothing is missed with a share of half or more and
+    ``partly_from`` of nine or more.  Documents and items without an id cannot
+    be named and are left out.
     """
     spark = docs.sparkSession
-    # The mean step between equal words is longest in the shortest item that may match in part.
-    reach = int((PARTLY_FROM - 1) / (least_share * PARTLY_FROM - 1))
     least_excerpt = math.ceil(least_share * EXCERPT_WORDS)
     size = F.size("hashes")
-    least = F.when(size < PARTLY_FROM, size).otherwise(F.ceil(least_share * size)).cast("int")
-
-    def agreeing(equal: Column, among: Column) -> Column:
-        # Steps beyond reach are reach + 1 long at least, the others 1.
-        return F.ceil(((reach + 1) * (equal - 1) - (among - 1)) / reach)
-
-    enough = F.least(agreeing(F.col("least"), size), F.when(
-        size > EXCERPT_WORDS, agreeing(F.lit(least_excerpt), F.lit(EXCERPT_WORDS))))
+    least = F.when(size < partly_from, size).otherwise(F.ceil(least_share * size)).cast("int")
+    enough = F.least(_agreeing(F.col("least"), size), F.when(
+        size > EXCERPT_WORDS, _agreeing(F.lit(least_excerpt), F.lit(EXCERPT_WORDS))))
     items = (_hashed(benchmark.filter("item_id is not null").select("item_id", _words(F.col("text")).alias("words"))
-                     .filter(F.size("words") >= LEAST_WORDS)).drop("words")
+                     .filter(F.size("words") >= max(1, least_words))).drop("words")
              .withColumn("least", least).withColumn("agreeing", enough))
-    item_seeds = _seeds(items.drop("least"), reach).withColumnRenamed("at", "item_at")
+    item_seeds, masks = _seeds(items.filter(size > 2).drop("least"), MASKS), MASKS
+    # Only a benchmark with items of one or two words needs seeds of so few.
+    for row in items.filter(size <= 2).select(size.alias("n")).distinct().collect():
+        short = SHORT_MASKS[row["n"]]
+        item_seeds = item_seeds.unionAll(_seeds(items.filter(size == row["n"]).drop("least"), (short,)))
+        masks += (short,)
+    item_seeds = item_seeds.filter("seed is not null").withColumnRenamed("at", "item_at")
     few = item_seeds.count() <= BROADCAST_SEEDS
     texts = docs.filter("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     path = scratch_path(spark, "leak-hits")
-    (_seeds(_hashed(texts).drop("words"), reach).join(_broadcast_if(item_seeds, few), "seed")
+    (_seeds(_hashed(texts).drop("words"), masks).join(_broadcast_if(item_seeds, few), "seed")
      .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
      .agg(F.count("*").alias("seeds"), F.min("agreeing").alias("agreeing")).filter("seeds >= agreeing")
      .select("doc_id", "item_id", "start").write.parquet(path))
@@ -113,10 +132,15 @@ def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns unchanged."""
-    # Rows are told apart by id and text, since an id can be missing or repeated.
-    key = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.col("text")).cast("binary"))
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = EVIDENCE_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item, with their columns unchanged.
+
+    An item of fewer than ``least_words`` words is no evidence of a leak: many
+    documents hold it by chance.  Rows are judged by their text, so that they
+    need no id.
+    """
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key"))
     items = benchmark.select(F.md5(F.col("text").cast("binary")).alias("item_id"), "text")
-    leaked = find_leaks(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, key == F.col("leaked"), "left_anti")
+    leaked = find_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), items, least_words=least_words)
+    leaked = leaked.select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(leaked, "key", "left_anti").select("row.*")

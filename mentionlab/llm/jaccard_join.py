@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from mentionlab.llm.blocks import by_part, in_order, packed, part_count, text_blocks, unpacked
 from mentionlab.llm.components import components
+from mentionlab.llm.row_keys import row_key
 from mentionlab.llm.words import mix, pieces, shingles, words
 from mentionlab.session import scratch_path, ship_package
 
@@ -184,15 +185,16 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id), one for each row of ``docs``."""
+    """Rows (doc_id, n_shingles, component_id), one for each row of ``docs``; ids are numbers or text."""
     spark = docs.sparkSession
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     ship_package(spark)
     parts = part_count(spark)
     texts = text_blocks(docs.select("doc_id", "text")).groupBy("block")
     asked = texts.applyInArrow(_asked(parts, shingle_words), "block int, part int, keys binary")
     answers = asked.groupBy("part").applyInArrow(_commonness, "block int, part int, levels binary")
     rows = _stored(texts.cogroup(answers.groupBy("block")).applyInArrow(
-        _linkable(parts, shingle_words, percent), "doc_id bigint, n_shingles bigint, set binary, elements binary"), "sets")
+        _linkable(parts, shingle_words, percent), f"doc_id {id_type}, n_shingles bigint, set binary, elements binary"), "sets")
     shared = rows.filter("elements is not null")
     sets = _stored(shared.groupBy("set").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"),
@@ -213,13 +215,12 @@ def jaccard_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each class, the one with the least id; documents without an id all stay.
+    """One document of each class, one with the least id; its columns are unchanged.
 
-    Columns are unchanged.  Of rows that repeat the id, the least one stays.
+    Rows are told apart by id and text: different texts that share an id are
+    each kept, and of rows that repeat both, one is.
     """
-    found = similar_documents(docs, shingle_words, percent)
-    kept = found.filter("component_id = doc_id").select("doc_id").distinct()
-    rows = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.min(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "doc_id"])).alias("row"))
-    fields = [F.col("doc_id") if c == "doc_id" else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return rows.select(*fields).unionAll(docs.filter("doc_id is null"))
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key"))
+    found = similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
+    kept = found.filter("component_id = doc_id").select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

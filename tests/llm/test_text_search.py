@@ -4,8 +4,10 @@ import collections
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from mentionlab.llm.components import components
-from mentionlab.llm.decontamination import drop_leaks, find_leaks
+from mentionlab.llm.decontamination import MASKS, drop_leaks, find_leaks
 from mentionlab.llm.jaccard_join import keep_one_of_each, similar_documents
 from mentionlab.llm.suffix_dedup import find_repeats, remove_repeats
 
@@ -111,7 +113,8 @@ def test_leaks_with_replaced_words_are_found(spark, odd_docs, no_docs):
          (4, "Five words are quite enough"), (5, "too short"), (5, None), (None, " ".join(item))],
         "doc_id bigint, text string")
     found = {(r["doc_id"], r["item_id"]): r["matched_words"] for r in find_leaks(docs, benchmark).collect()}
-    assert found == {(1, 1): 24, (2, 1): 21, (4, 2): 5}
+    assert found == {(1, 1): 24, (2, 1): 21, (4, 2): 5, (5, 4): 2}
+    assert find_leaks(docs, benchmark, least_words=3).count() == 3
     left = drop_leaks(odd_docs, benchmark)
     assert left.columns == odd_docs.columns and left.count() == odd_docs.count()
     assert drop_leaks(no_docs, benchmark).count() == 0
@@ -134,6 +137,51 @@ def test_no_leak_with_half_of_its_words_is_missed(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(len(items))]
 
 
+def test_every_pattern_of_half_equal_words_has_a_seed():
+    def most_without(size):
+        """The most equal words in so many places that no mask fits."""
+        best = {(): 0}  # by which of the last five places are equal
+        for _ in range(size):
+            after = {}
+            for last, n in best.items():
+                for equal in (False, True):
+                    held = [k for k, x in enumerate((*last, equal)) if x]
+                    at = len(last)
+                    if equal and any(tuple(k - a for k in (a, b, at)) in MASKS for a in held for b in held if a < b < at):
+                        continue
+                    key = (*last, equal)[-5:]
+                    after[key] = max(after.get(key, 0), n + equal)
+            best = after
+        return max(best.values())
+
+    assert all(most_without(size) < (size + 1) // 2 for size in range(9, 120))
+
+
+def test_short_items_are_found_whole(spark):
+    items = ["yes", "very well", "so be it", "that is not all"]
+    texts = ["Yes we do", "very, well", "it went very well", "so be it then, that is not all", "so let it be", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (2, 1), (3, 2), (3, 3)]
+
+
+def test_stages_take_any_columns_and_repeated_ids(spark):
+    # Made-up rows: two texts share an id, and columns have names that the stages use themselves.
+    item = " ".join(f"q{k}" for k in range(20))
+    other = " ".join(f"z{k}" for k in range(40))
+    rows = [(1, item, {"a": 1}, True), (1, other, {"b": 2}, None), (1, other, {"b": 3}, None), (-2, other + " end", None, False),
+            (None, "so " + item, {}, True), (None, None, None, None), (7, "", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row map<string,int>, leaked boolean").withColumn("key", F.lit(1))
+    kept = keep_one_of_each(docs)
+    assert kept.schema == docs.schema
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr) == sorted(
+        [(1, item), (-2, other + " end"), (None, None), (7, "")], key=repr)
+    left = drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert left.schema == docs.schema
+    assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=repr) == sorted(
+        [(1, other), (1, other), (-2, other + " end"), (None, None), (7, "")], key=repr)
+
+
 def test_excerpts_of_long_items_are_found(spark):
     # Made-up words.  Twelve in a row are too few, and so are thirteen that are spread out.
     item = [f"w{k}" for k in range(300)]
