@@ -15,6 +15,10 @@ seen after it, so that the probabilities after every h sum to 1 over all known
 words and the unknown.  Where the discounts leave nothing, count(h) is taken
 one higher.
 
+Each text is read once.  Its tokens go into blocks of about ``BLOCK_BYTES`` of
+text, however large the corpus is; all else works on these.  A task sorts its
+texts first, so that a repeated task makes the same blocks.
+
 Counts are tables over parts of the key space.  Blocks of texts ask each part
 for the counts of their distinct n-grams, shortest first, so a frequent word is
 one entry for each block and no table passes through one task.  An n-gram is
@@ -28,17 +32,19 @@ Without texts to learn from, every word is unknown and has probability 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlab.llm.blocks import (
     by_part,
-    in_order,
     packed_counts,
     part_count,
     rest_of,
@@ -49,12 +55,13 @@ from mentionlab.llm.words import mix, pieces, words
 from mentionlab.session import ship_package
 
 ORDER = 3
+BLOCK_BYTES = 10 << 20
 DISCOUNTED = 5
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
 _STATS = DISCOUNTED + 3
 _NOTHING = 1e-6
 # Answers of kind k are counts of the n-grams of k tokens, those of kind -k their backoff weights as contexts.
-_ANSWER = "block int, kind int, part int, found binary, stats array<bigint>"
+_ANSWER = "block bigint, kind int, part int, found binary, stats array<bigint>"
 
 
 class _Grams(NamedTuple):
@@ -74,27 +81,61 @@ class _Grams(NamedTuple):
     """How often this block's learned texts have each (the start as a context)."""
 
 
+def _token_block(number: int, docs: list[pa.StructArray], hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    """One row: the documents, how many tokens each has, the distinct tokens, and which of them stand where."""
+    hashes, counts = np.concatenate(hashes), np.concatenate(counts)
+    token = np.insert(hashes, np.cumsum(counts), _END)
+    keys, place, seen = np.unique(np.concatenate([[_BEGIN], token]), return_inverse=True, return_counts=True)
+    # Common tokens get low numbers, which take few bits.
+    common = np.argsort(-seen, kind="stable")
+    rank = np.empty(len(keys), np.int64)
+    rank[common] = np.arange(len(keys))
+    rows = pa.concat_arrays(docs)
+    columns = [_squeezed(x, np.array([0, len(x)])) for x in (counts + 1, rank[place[1:]])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+         columns[0], pa.array([keys[common].tobytes()], pa.binary()), columns[1], pa.array([len(token)], pa.int64())],
+        ["block", "docs", "counts", "words", "tokens", "n_tokens"])
+
+
+def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of a task as blocks of tokens; a longer text has a block of its own."""
+    number, size, held = TaskContext.get().partitionId() << 32, 0, ([], [], [])
+    for batch in batches:
+        rest = rest_of(pa.table([batch["rest"]], ["rest"])).combine_chunks()
+        rest = pa.concat_arrays(rest.chunks) if isinstance(rest, pa.ChunkedArray) else rest
+        docs = pa.StructArray.from_arrays([batch["doc_id"], rest], ["doc_id", "rest"])
+        for start, end in pieces(batch["text"]):
+            texts = batch["text"].slice(start, end - start)
+            found = words(texts)
+            for column, value in zip(held, (docs.slice(start, end - start), found.hashes, np.diff(found.bounds))):
+                column.append(value)
+            size += pc.sum(pc.binary_length(texts)).as_py()
+            if size >= BLOCK_BYTES:
+                yield _token_block(number, *held)
+                number, size, held = number + 1, 0, ([], [], [])
+    if held[0]:
+        yield _token_block(number, *held)
+
+
 class _Tokens:
     """A block's tokens: their rows, and their n-grams by length."""
 
     def __init__(self, block: pa.Table, order: int):
-        block = in_order(block)
-        self.block = block
-        texts = block["text"].chunk(0) if len(block) else pa.array([], pa.string())
-        hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for start, end in pieces(texts):
-            found = words(texts.slice(start, end - start))
-            hashes.append(found.hashes)
-            counts.append(np.diff(found.bounds))
-        hashes, counts = np.concatenate(hashes), np.concatenate(counts)
-        ends = np.cumsum(counts)
-        token = np.insert(hashes, ends, _END)
-        before = np.insert(hashes, ends - counts, _BEGIN)
-        self.rows = np.repeat(np.arange(len(counts)), counts + 1)
-        place = np.arange(len(token)) - np.repeat(ends - counts + np.arange(len(counts)), counts + 1)
-        learned = np.array(pa.compute.struct_field(block["rest"], "learn").to_pylist(), bool)[self.rows]
-        keys, number = np.unique(np.concatenate([[_BEGIN], token]), return_inverse=True)
-        begin, number = number[0], number[1:]
+        docs = pa.concat_arrays([x.flatten() for x in block["docs"].chunks])
+        self.block = pa.table([docs.field("doc_id"), docs.field("rest")], ["doc_id", "rest"])
+        counts = _released(block["counts"], [len(docs)]).astype(np.int64)
+        keys = np.frombuffer(block["words"][0].as_buffer(), np.uint64)
+        by_key = np.argsort(keys)
+        number = np.empty(len(keys), np.int64)
+        number[by_key] = np.arange(len(keys))
+        keys, number = keys[by_key], number[_released(block["tokens"], block["n_tokens"].to_pylist()).astype(np.int64)]
+        token = keys[number]
+        self.rows = np.repeat(np.arange(len(counts)), counts)
+        place = np.arange(len(token)) - np.repeat(np.cumsum(counts) - counts, counts)
+        before = np.where(place == 0, _BEGIN, np.roll(token, 1))
+        learned = np.array(pc.struct_field(self.block["rest"], "learn").to_pylist(), bool)[self.rows]
+        begin = np.searchsorted(keys, _BEGIN)
         own = np.bincount(number[learned], minlength=len(keys))
         own[begin] = (learned & (place == 0)).sum()
         self.grams = {1: _Grams(keys, number, number, place >= 0, np.empty(0, np.int64), own)}
@@ -162,7 +203,7 @@ def _asked(length: int, parts: int):
         order, bounds = by_part(grams.keys[asked], parts)
         # What the block knows by itself goes into the statistics by way of one part.
         alone = [_stats(grams.own[~asked])] + [[0] * _STATS] * (parts - 1)
-        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()),
+        return pa.table([pa.array([key[0].as_py()] * parts, pa.int64()), pa.array(range(parts), pa.int32()),
                          *_packed_keys(grams.keys[asked][order], bounds), _squeezed(grams.own[asked][order], bounds),
                          pa.array(alone, pa.list_(pa.int64()))],
                         ["block", "part", "n_keys", "keys", "counts", "alone"])
@@ -313,7 +354,7 @@ def _masses(length: int, parts: int):
         keys = tokens.grams[length - 1].keys[shared]
         order, bounds = by_part(keys, parts)
         sums = [_packed_floats(x[shared][order], bounds) for x in model.masses(length)]
-        return pa.table([pa.array([key[0].as_py()] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *sums],
+        return pa.table([pa.array([key[0].as_py()] * parts, pa.int64()), pa.array(range(parts), pa.int32()), *sums],
                         ["block", "part", "taken", "lower"])
     return of
 
@@ -361,9 +402,12 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     parts = part_count(spark) // 2
-    blocks = text_blocks(docs.withColumn("learn", F.coalesce("learn", F.lit(False))), per_partition=2)
-    texts = blocks.groupBy("block")
-    keys = "block int, part int, n_keys int, keys binary"
+    rows = text_blocks(docs.withColumn("learn", F.coalesce("learn", F.lit(False)))).drop("block")
+    rest = rows.schema["rest"].dataType.simpleString()
+    texts = rows.sortWithinPartitions("doc_id", "text").mapInArrow(
+        _token_blocks, f"block bigint, docs array<struct<doc_id: bigint, rest: {rest}>>, counts binary, "
+                       "words binary, tokens binary, n_tokens bigint").groupBy("block")
+    keys = "block bigint, part int, n_keys int, keys binary"
     begin = int(_BEGIN % np.uint64(parts))
     answers = before = None
     for length in range(1, order + 1):
@@ -374,11 +418,10 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         answers = counts if answers is None else answers.unionAll(counts)
         if length > 1:
             masses = texts.cogroup(answers.groupBy("block")).applyInArrow(
-                _masses(length, parts), "block int, part int, taken binary, lower binary")
+                _masses(length, parts), "block bigint, part int, taken binary, lower binary")
             answers = answers.unionAll(masses.groupBy("part").cogroup(before.groupBy("part"))
                                        .applyInArrow(_backoff(length), _ANSWER).repartition("block"))
         before = asked
-    rest = blocks.schema["rest"].dataType.simpleString()
     return texts.cogroup(answers.groupBy("block")).applyInArrow(
         _scores(order, parts), "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
         f"base_score double, score double, rest {rest}")
