@@ -65,9 +65,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+_SCRATCH: dict[tuple[str, str], str] = {}
+
+
+def _folder(spark: SparkSession, path: str):
+    """The folder and the file system it is on."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path under the checkpoint root for one job run.
+
+    All of these lie in one folder for each application, which is deleted when
+    the application's process ends.  Tables to keep belong elsewhere."""
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark))
+    if key not in _SCRATCH:
+        path = f"{key[1]}/scratch-{uuid.uuid4().hex[:12]}"
+        folder, files = _folder(spark, path)
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+        _SCRATCH[key] = path
+    return f"{_SCRATCH[key]}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_scratch(spark: SparkSession, *paths: str) -> None:
+    """Delete folders that ``scratch_path`` named for this application, once nothing reads them any more."""
+    own = [root for (application, _), root in _SCRATCH.items() if application == spark.sparkContext.applicationId]
+    for path in paths:
+        if path.rpartition("/")[0] not in own:
+            raise ValueError(f"not a scratch folder of this application: {path}")
+        folder, files = _folder(spark, path)
+        files.delete(folder, True)
 
 
 _SHIPPED: set[str] = set()
