@@ -194,3 +194,37 @@ def test_clause_closes_only_at_the_very_end_of_a_token(spark):
     found = {(r["sentence_no"], r["token_no"]): r["feature"]
              for r in S.sentence_features(tokens, "text_id").collect()}
     assert (found[1, 3], found[2, 3]) == ("good", "not_good")
+
+
+def test_mention_sentiment_matches_rules(spark, odd):
+    weights = {r["feature"]: r["weight"] for r in spark.read.parquet(f"{odd}/sentiment_model.parquet").collect()}
+    mentions = core.find_mentions_job(spark, odd).select(
+        "year", "month", "author", "brand", "product", "score", "text").distinct().collect()
+    want = [(*r, lab) for r in mentions for lab in T.majority(r["text"], weights)]
+    assert want
+    assert sorted(rows_of(text.mention_sentiment_job(spark, odd)), key=repr) == sorted(want, key=repr)
+
+
+def test_brand_sentiment_share_counts_labels(spark, odd):
+    want = {}
+    for r in text.best_comment_sentiment_job(spark, odd).collect():
+        if r["year"] is not None and r["month"] is not None:
+            key = (r["year"], r["month"], r["brand"], r["product"])
+            want.setdefault(key, []).append(r["sentiment_result"])
+    got = {tuple(r[:4]): r for r in text.brand_sentiment_share_job(spark, odd).collect()}
+    assert want and set(got) == set(want)
+    for key, labels in want.items():
+        counts = [labels.count(x) for x in ("positive", "negative", "neutral")]
+        assert list(got[key][4:8]) == [*counts, len(labels)]
+        assert abs(got[key]["positive_share"] - counts[0] / len(labels)) < 1e-12
+
+
+def test_retrained_labels_match_rules(spark, odd):
+    examples = [(r["text"], r["label"]) for r in spark.read.parquet(f"{odd}/sentiment_examples.parquet").collect()
+                if r["text"] is not None and r["label"] in ("positive", "negative")]
+    weights = {feature: counts[2] for feature, counts in T.train(examples).items()}
+    best = core.best_comments_job(spark, odd).distinct().collect()
+    want = [(r["year"], r["month"], r["author"], r["brand"], r["product"], r["score"], r["text"], lab)
+            for r in best for lab in T.majority(r["text"], weights)]
+    assert want
+    assert sorted(rows_of(text.retrain_and_label_job(spark, odd)), key=repr) == sorted(want, key=repr)
