@@ -8,7 +8,9 @@ shingles is at least 90 %.  The join skips work by how sets relate:
 2. Equal sets are one set from here on.
 3. A set's shingles are listed from rare to common.  Linked sets share one of
    the first few, so sets that share one form a neighbourhood, and all other
-   list positions are skipped.
+   list positions are skipped.  Within it, a shingle's list is ordered by how
+   much of each set lies behind the shingle's position; a set reads the list only
+   as far as enough is left for a link.
 4. Each set is compared with one set of its neighbourhood, the pivot.  Sets
    that link to it are in one class already.  For the others, the overlaps with
    the pivot bound the overlap with every further set from both sides; only
@@ -30,7 +32,7 @@ from mentionlab.llm.blocks import by_part, in_order, packed, part_count, text_bl
 from mentionlab.llm.components import components
 from mentionlab.llm.row_keys import row_key
 from mentionlab.llm.words import mix, pieces, shingles, words
-from mentionlab.session import scratch_path, ship_package
+from mentionlab.session import drop_scratch, scratch_path, ship_package
 
 SHINGLE_WORDS = 3
 PERCENT = 90
@@ -117,15 +119,21 @@ def _compared(percent: int):
         elements = [np.sort(x) for x in elements]
         listed = np.concatenate([rare[j] for j in others]) if len(others) else np.empty(0, np.uint64)
         holder = np.repeat(np.arange(len(others)), [len(rare[j]) for j in others])
-        order = np.argsort(listed, kind="stable")
-        listed, holder = listed[order], holder[order]
+        # Two sets whose first common shingle has position b in the second share at most size - b.  That is enough
+        # for a link with a first set of at most behind / percent shingles.
+        position = np.concatenate([np.arange(len(rare[j])) for j in others]) if len(others) else np.empty(0, np.int64)
+        behind = 100 * size[others[holder]] - (100 + percent) * position
+        order = np.lexsort([-behind, listed])
+        listed, holder, behind = listed[order], holder[order], -behind[order]
         # Rows of one class have one number; links within a class add nothing and are not looked for.
         numbers = {name: k + 1 for k, name in enumerate(dict.fromkeys(names))}
         group = np.where(chunk["linked"].to_numpy(), 0, [numbers[name] for name in names])
         found = []
         for i in open_rows:
             from_, to = (np.searchsorted(listed, rare[i], side) for side in ("left", "right"))
-            near = np.unique(np.concatenate([holder[a:b] for a, b in zip(from_, to)]))
+            near = np.unique(np.concatenate([
+                holder[a:a + np.searchsorted(behind[a:b], -percent * size[i], "right")]
+                for a, b in zip(from_, to) if a < b] or [holder[:0]]))
             near = near[group[others[near]] != group[i]]
             sizes, shared = size[others[near]], held[others[near]]
             need = _least_overlap(size[i], sizes, percent)
@@ -143,22 +151,24 @@ def _compared(percent: int):
     return of
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
+def _stored(rows: DataFrame, name: str, passing: list[str] | None = None) -> DataFrame:
+    """The rows, written and read again; the path of a table that the result won't read goes into ``passing``."""
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path)
+    if passing is not None:
+        passing.append(path)
     return rows.sparkSession.read.parquet(path)
 
 
-def _set_links(sets: DataFrame, percent: int) -> DataFrame:
+def _set_links(sets: DataFrame, percent: int, passing: list[str]) -> DataFrame:
     """Links (a, b) that connect the same distinct sets as all links do; sets: (set, size, elements)."""
-    spark = sets.sparkSession
     first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     hexed = F.hex(F.substring("elements", F.lit(1), (8 * first).cast("int")))
     rare = sets.select("set", F.explode(F.regexp_extract_all(hexed, F.lit("(.{16})"), F.lit(1))).alias("shingle"))
-    rare = _stored(rare, "rare-shingles")
+    rare = _stored(rare, "rare-shingles", passing)
     least = rare.groupBy("shingle").agg(F.min("set").alias("b"), F.count("*").alias("n")).filter("n > 1")
     near = components(rare.join(least, "shingle").select(F.col("set").alias("a"), "b"))
-    members = _stored(sets.join(near.withColumnsRenamed({"id": "set", "root": "near"}), "set"), "neighbours")
+    members = _stored(sets.join(near.withColumnsRenamed({"id": "set", "root": "near"}), "set"), "neighbours", passing)
     # The pivot is the set with the most copies, or else the least one.
     pivots = members.groupBy("near").agg(
         F.max_by(F.struct("set", "size", "elements"), F.struct("copies", "set")).alias("pivot"), F.count("*").alias("n"))
@@ -166,7 +176,7 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
         "near", "set", "size", "elements", "n", F.col("pivot.set").alias("pivot"), F.col("pivot.size").alias("pivot_size"),
         _overlap("elements", "pivot.elements").alias("overlap"))
     need = F.ceil(F.lit(percent) * (F.col("size") + F.col("pivot_size")) / (100 + percent))
-    against = _stored(against.withColumn("linked", F.col("overlap") >= need), "against-pivot")
+    against = _stored(against.withColumn("linked", F.col("overlap") >= need), "against-pivot", passing)
     to_pivot = against.filter("linked and set != pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b"))
     # Sets that the pivot leaves open meet all others of the neighbourhood, chunk by chunk.
     open_count = against.filter("not linked").groupBy("near").agg(F.count("*").alias("n_open"))
@@ -195,15 +205,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     answers = asked.groupBy("part").applyInArrow(_commonness, "block int, part int, levels binary")
     rows = _stored(texts.cogroup(answers.groupBy("block")).applyInArrow(
         _linkable(parts, shingle_words, percent), f"doc_id {id_type}, n_shingles bigint, set binary, elements binary"), "sets")
-    shared = rows.filter("elements is not null")
+    shared, passing = rows.filter("elements is not null"), []
     sets = _stored(shared.groupBy("set").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"),
-        F.first("elements").alias("elements")), "distinct-sets")
-    classes = components(_set_links(sets.select("set", "copies", "size", "elements"), percent))
+        F.first("elements").alias("elements")), "distinct-sets", passing)
+    classes = components(_set_links(sets.select("set", "copies", "size", "elements"), percent, passing))
     roots = sets.select("set", "first").join(classes.withColumnRenamed("id", "set"), "set", "left")
     least = roots.groupBy(F.coalesce("root", "set").alias("root")).agg(F.min("first").alias("component_id"))
     known = _stored(roots.select("set", F.coalesce("root", "set").alias("root")).join(least, "root")
                     .select("set", "component_id"), "classes")
+    drop_scratch(spark, *passing)
     linked = shared.select("doc_id", "n_shingles", "set").join(known, "set").drop("set")
     alone = rows.filter("elements is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone)
