@@ -190,7 +190,9 @@ def _set_links(sets: DataFrame, percent: int, passing: list[str]) -> DataFrame:
              .withColumn("i", F.explode(F.sequence(F.lit(0), open_chunks - 1))))
     pairs = asking.select(*(c := ["near", "i", "j", "set", "size", "elements", "pivot_size", "overlap", "linked", "asks"])
                           ).unionAll(asked.select(*c))
-    found = pairs.groupBy("near", "i", "j").applyInArrow(_compared(percent), "a binary, b binary")
+    # One key for all three: dealt by neighbourhood alone, all chunks of a large one would be in one task.
+    pairs = pairs.withColumn("chunks", F.struct("near", "i", "j"))
+    found = pairs.groupBy("chunks").applyInArrow(_compared(percent), "a binary, b binary")
     return to_pivot.unionAll(found)
 
 
