@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mentionlab.functions.time import epoch_seconds
 from mentionlab.operators import clean as C
@@ -22,7 +21,6 @@ from mentionlab.operators import reports as R
 from mentionlab.operators.sizing import broadcast_if_small
 from mentionlab.operators.threads import DAY, discussion_sessions
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, KEY, RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
-from mentionlab.session import checkpoint_root, ship_package
 from mentionlab.sources.json_lines import parse_json_lines
 from mentionlab.sources.replace import finish_replace, replace_table
 
@@ -255,50 +253,11 @@ def stream_quality_counts(stream: DataFrame, target: str, checkpoint: str) -> St
     return _foreach_upsert(counts, checkpoint, handle)
 
 
-_CLOSE_SCHEMA = ("year int, month int, author string, brand string, product string, "
-                 "score long, rows long")
-_STATE_SCHEMA = "score long, rows long, month_end_ms long"
-
-
-def _close_months(key, pdfs, state):
-    """Sum one K's rows until the watermark passes the end of its month,
-    then emit the total once and forget the key.  Rows arriving for a month
-    the watermark has already passed are dropped."""
-    import pandas as pd
-
-    watermark = state.getCurrentWatermarkMs()
-    if state.hasTimedOut:
-        score, rows, _ = state.get
-        state.remove()
-        yield pd.DataFrame([[*key, score, rows]],
-                           columns=["year", "month", "author", "brand", "product", "score", "rows"])
-        return
-    score, rows, month_end = state.get if state.exists else (0, 0, None)
-    for pdf in pdfs:
-        if month_end is None and len(pdf):
-            month_end = int(pdf["month_end_ms"].iloc[0])
-        if month_end is not None and month_end <= watermark:
-            continue
-        score += int(pdf["score"].sum())
-        rows += len(pdf)
-    if month_end is None or (rows == 0 and not state.exists):
-        return
-    if month_end <= watermark:
-        # Late rows met a month that has just closed: its total is due now.
-        state.remove()
-        yield pd.DataFrame([[*key, score, rows]],
-                           columns=["year", "month", "author", "brand", "product", "score", "rows"])
-        return
-    state.update((score, rows, month_end))
-    state.setTimeoutTimestamp(month_end)
-
-
 def stream_monthly_scores_watermark(stream: DataFrame, catalog: DataFrame, target: str,
                                     checkpoint: str, lateness: str = "10 days") -> StreamingQuery:
     """Close each month's author totals once the event-time watermark (the
     latest creation time seen minus ``lateness``) passes the month's end,
     appending each closed total once; rows arriving later are dropped."""
-    ship_package(stream.sparkSession)
     secs = epoch_seconds("created_utc")
     rows = (C.clean_comments(stream).withColumn("event_time", F.timestamp_seconds(secs))
             .where(F.col("year").isNotNull()))
@@ -307,11 +266,12 @@ def stream_monthly_scores_watermark(stream: DataFrame, catalog: DataFrame, targe
         F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")),
         F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1),
         F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    keyed = (mentions.withColumn("month_end_ms", (F.unix_seconds(next_month) * 1000))
-             .withWatermark("event_time", lateness)
-             .select(*KEY, "score", "month_end_ms", "event_time"))
-    closed = keyed.groupBy(*KEY).applyInPandasWithState(
-        _close_months, _CLOSE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    # A session that lasts to the end of the month: all rows of a key share one, and it closes with the month.
+    rest = F.make_interval(secs=F.unix_seconds(next_month) - F.unix_seconds("event_time"))
+    closed = (mentions.withWatermark("event_time", lateness)
+              .groupBy(*KEY, F.session_window("event_time", rest))
+              .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("rows"))
+              .select(*KEY, "score", "rows"))
     return _run(closed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
                 .outputMode("append").trigger(availableNow=True).start(target))
 

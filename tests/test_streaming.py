@@ -1,12 +1,17 @@
 """Streaming jobs end equal to their batch counterparts, across restarts."""
 
+import calendar
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from mentionlab.plans import analytics, core, streams, threads
 from mentionlab.plans.tables import read_catalog, read_comments
+from mentionlab.schemas import RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
 from mentionlab.session import scratch_path
 from mentionlab.sources import replace
+from mentionlab.sources.catalog import normalize_catalog
 from mentionlab.streaming import comments as SC
 from tests.oracle import assert_same_bag, rows_of
 
@@ -67,13 +72,29 @@ def test_closed_months_never_exceed_totals(spark, sf001):
         assert 0 < v <= totals[k]
 
 
-def test_months_close_once_and_late_rows_are_dropped(spark):
-    import calendar
-    import datetime as dt
+def _closed_months(spark, arrivals):
+    """Closed totals after the rows (author, time, score) of each arrival were streamed."""
+    landing, target, ckpt = (scratch_path(spark, n) for n in ("wm-landing", "wm-out", "wm-ckpt"))
+    catalog = normalize_catalog(spark.createDataFrame([("Norvik", "Pulse")], "brand string, product string"))
+    for rows in arrivals:
+        raw = [{"author": author, "score": score, "subreddit": "gadgets", "body": "Norvik Pulse is great.",
+                "created_utc": str(calendar.timegm(when.timetuple()))} for author, when, score in rows]
+        spark.createDataFrame([tuple(r.get(c) for c in RAW_COMMENT_COLUMNS) for r in raw], RAW_COMMENT_SCHEMA).coalesce(
+            1).write.mode("append").parquet(landing)
+        SC.stream_monthly_scores_watermark(SC.read_comment_stream(spark, landing), catalog, target, ckpt, lateness="10 days")
+    return {(r["year"], r["month"], r["author"]): (r["score"], r["rows"]) for r in spark.read.parquet(target).collect()}
+
 
-    from mentionlab.schemas import RAW_COMMENT_COLUMNS, RAW_COMMENT_SCHEMA
-    from mentionlab.sources.catalog import normalize_catalog
+def test_late_rows_count_until_their_month_closes(spark):
+    # Made-up comments; the one of 5 March arrives when the watermark is at 15 March.
+    assert _closed_months(spark, [
+        [("ann", dt.datetime(2018, 3, 2), 5), ("ann", dt.datetime(2018, 3, 25), 7)],
+        [("ann", dt.datetime(2018, 3, 5), 9)],
+        [("bob", dt.datetime(2018, 4, 20), 3)],
+    ]) == {(2018, 3, "ann"): (21, 3)}
 
+
+def test_months_close_once_and_late_rows_are_dropped(spark):
     def row(i, author, when, score):
         r = dict.fromkeys(RAW_COMMENT_COLUMNS)
         r.update(id=f"w{i}", author=author, score=score, subreddit="gadgets",
