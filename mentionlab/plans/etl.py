@@ -22,7 +22,7 @@ from mentionlab.operators import sentiment as S
 from mentionlab.plans.core import author_scores_job
 from mentionlab.plans.tables import read_catalog, read_comments, read_model, table_path
 from mentionlab.schemas import AUTHOR_SCORE_COLUMNS, MASTER_COLUMNS, TOP_COMMENT_COLUMNS
-from mentionlab.session import checkpoint_root, scratch_path
+from mentionlab.session import checkpoint_root, held, scratch_path
 from mentionlab.sources.archives import archive_ingest
 from mentionlab.sources.jdbc import jdbc_append, jdbc_scan
 from mentionlab.sources.parquet import parquet_append, parquet_scan
@@ -60,9 +60,9 @@ def _write(df: DataFrame, path: str, dynamic: bool) -> None:
 def results_of(clean: DataFrame, catalog: DataFrame, weights: DataFrame,
                general: Sequence[str] = M.GENERAL_COMMUNITIES) -> tuple[DataFrame, DataFrame]:
     """Author scores and top comments of clean comments."""
-    # Both result tables read the mentions: checkpoint them once to the
-    # shared folder, so neither side rescans and a lost executor costs nothing.
-    mentions = M.find_mentions(clean, catalog, general).checkpoint()
+    # Both result tables read the mentions: store them once in the shared
+    # folder, so neither side rescans and a lost executor costs nothing.
+    mentions = held(M.find_mentions(clean, catalog, general), "mentions")
     scores = I.author_scores(mentions).select(*AUTHOR_SCORE_COLUMNS)
     top = S.best_comment_sentiment(I.best_comments(mentions), weights).select(*TOP_COMMENT_COLUMNS)
     return scores, top
@@ -106,7 +106,7 @@ def _replace_month(df: DataFrame, path: str, year: int, month: int) -> None:
 def replace_months(df: DataFrame, path: str, months: set[tuple[int | None, int | None]]) -> None:
     """Replace the given months of a stored table by ``df``, which has rows of
     these months only; a month without rows is emptied."""
-    df = df.checkpoint()
+    df = held(df, "months")
     _write(df, path, dynamic=True)
     filled = {(row.year, row.month) for row in df.select(*PARTITIONS).distinct().collect()}
     for year, month in months - filled:

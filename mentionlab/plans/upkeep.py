@@ -24,7 +24,7 @@ from mentionlab.schemas import (
     RAW_COMMENT_COLUMNS,
     TOP_COMMENT_COLUMNS,
 )
-from mentionlab.session import checkpoint_root
+from mentionlab.session import checkpoint_root, held
 from mentionlab.sources.replace import finish_replace, replace_table
 
 PAIR = ["brand", "product"]
@@ -43,7 +43,7 @@ def refresh_months(clean: DataFrame, months: DataFrame, catalog: DataFrame, weig
     wanted = F.broadcast(months.toDF("_year", "_month"))
     rows = clean.join(wanted, F.col("year").eqNullSafe(F.col("_year"))
                       & F.col("month").eqNullSafe(F.col("_month")), "left_semi")
-    scores, top = (table.checkpoint() for table in E.results_of(rows, catalog, weights, general))
+    scores, top = (held(table, "result") for table in E.results_of(rows, catalog, weights, general))
     for name, table in ((E.SCORES, scores), (E.TOP, top), (E.MASTER, I.master_join(top, scores))):
         E.replace_months(table, E.table_dir(target, name), due)
 
@@ -83,7 +83,7 @@ def purge_deleted_comments(spark: SparkSession, raw_path: str, catalog: DataFram
     checkpoint_root(spark)
     finish_replace(spark, raw_path)
     raw = spark.read.parquet(raw_path).select(*RAW_COMMENT_COLUMNS)
-    deleted = RC.deleted_ids(raw).checkpoint()
+    deleted = broadcast_if_small(held(RC.deleted_ids(raw), "deleted"))
     purged = RC.erase_deleted(raw, deleted)
     named = raw.join(deleted, "id").where(
         F.col("author_deleted") | (F.col("body_deleted") & (F.col("body") != C.TOMBSTONE)))

@@ -1,8 +1,9 @@
 """Erasing deleted names and texts, and replacing tables across a stop.  All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from mentionlab.operators.recrawl import deleted_ids, erase_deleted
+from mentionlab.operators.recrawl import deleted_ids, erase_deleted, upsert_current
 from mentionlab.plans import upkeep
 from mentionlab.schemas import RAW_COMMENT_SCHEMA
 from mentionlab.session import scratch_path
@@ -86,3 +87,29 @@ def test_results_follow_a_purge(spark):
     assert authors() == {"ann", "bob", "cat"}
     assert upkeep.purge_deleted_comments(spark, path, catalog, weights, target).count() == 5
     assert authors() == {"bob"}
+
+
+@pytest.mark.parametrize("job", ["purge"])
+def test_texts_are_not_checkpointed(spark, monkeypatch, job):
+    # Spark writes checkpoints uncompressed; texts belong in stored tables.
+    raw = _raw(spark, [dict(id="a", subreddit="gadgets", score=5, body="Acme Fox is good", created_utc="1527811200",
+                            retrieved_on=1, author="ann")])
+    catalog = spark.createDataFrame([("Acme", "Fox")], "brand string, product string")
+    weights = spark.createDataFrame([("good", 5)], "feature string, weight long")
+    path, target = scratch_path(spark, "raw"), scratch_path(spark, "results")
+    raw.write.parquet(path)
+    columns, checkpoint = set(), type(raw).checkpoint
+
+    def noted(df, *args):
+        columns.update(df.columns)
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(raw), "checkpoint", noted)
+    if job == "purge":
+        upkeep.purge_deleted_comments(spark, path, catalog, weights, target)
+    else:
+        current = scratch_path(spark, "current")
+        upsert_current(spark, raw, current)
+        crawl = raw.withColumns({"retrieved_on": F.lit(2).cast("long"), "score": F.lit(7).cast("long")})
+        upkeep.refresh_after_crawl(spark, crawl, current, catalog, weights, target)
+    assert not columns & {"body", "text"}
