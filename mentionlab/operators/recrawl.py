@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mentionlab.operators.clean import TOMBSTONE
 from mentionlab.schemas import RAW_COMMENT_COLUMNS
-from mentionlab.session import checkpoint_root
+from mentionlab.session import held
 from mentionlab.sources.replace import finish_replace, replace_table
 
 _OLDEST = -(2 ** 63)
@@ -65,15 +65,15 @@ def upsert_current(spark: SparkSession, new_rows: DataFrame, table_path: str,
     the table as it is, and merging in several steps gives the same table as
     merging the union once.
     """
-    checkpoint_root(spark)
     finish_upsert(spark, table_path)
-    incoming = latest_versions(new_rows.select(*RAW_COMMENT_COLUMNS)).checkpoint()
+    incoming = latest_versions(new_rows.select(*RAW_COMMENT_COLUMNS))
     try:
         stored = spark.read.parquet(table_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
+        incoming = held(incoming, "incoming")
         buckets = stored.select("id_buckets").first()[0]
         touched = [r[0] for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect()]
         old = stored.where(F.col("id_bucket").isin(touched)).select(*RAW_COMMENT_COLUMNS)

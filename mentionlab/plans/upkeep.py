@@ -58,9 +58,11 @@ def refresh_after_crawl(spark: SparkSession, crawl: DataFrame, current_path: str
     checkpoint_root(spark)
     RC.finish_upsert(spark, current_path)
     stored = RC.read_current(spark, current_path)
-    crawl = RC.latest_versions(crawl).checkpoint()
-    before = stored.join(crawl.select("id"), "id", "left_semi").select(*RAW_COMMENT_COLUMNS).checkpoint()
-    after = RC.latest_versions(before.unionByName(crawl)).checkpoint()
+    crawl = held(RC.latest_versions(crawl), "crawl")
+    # Sent to the stored comments, which then need no shuffle, unless there are too many.
+    ids = broadcast_if_small(crawl.select("id"))
+    before = held(stored.join(ids, "id", "left_semi").select(*RAW_COMMENT_COLUMNS), "before")
+    after = held(RC.latest_versions(before.unionByName(crawl)), "after")
 
     def counted(comments: DataFrame) -> DataFrame:
         return C.clean_comments(comments, tz=tz, extra_columns=["id"])
@@ -68,7 +70,7 @@ def refresh_after_crawl(spark: SparkSession, crawl: DataFrame, current_path: str
     # An id has one row on each side: a row that occurs once was added, changed or removed.
     both = counted(before).unionByName(counted(after))
     changed = both.groupBy(*both.columns).count().where("count = 1")
-    untouched = stored.join(crawl.select("id"), "id", "left_anti")
+    untouched = stored.join(ids, "id", "left_anti")
     refresh_months(counted(untouched.unionByName(after)).drop("id"), changed, catalog, weights, target)
     RC.upsert_current(spark, after, current_path)
     return E.read_result(spark, E.table_dir(target, E.MASTER), MASTER_COLUMNS)

@@ -89,7 +89,7 @@ def test_results_follow_a_purge(spark):
     assert authors() == {"bob"}
 
 
-@pytest.mark.parametrize("job", ["purge"])
+@pytest.mark.parametrize("job", ["purge", "refresh"])
 def test_texts_are_not_checkpointed(spark, monkeypatch, job):
     # Spark writes checkpoints uncompressed; texts belong in stored tables.
     raw = _raw(spark, [dict(id="a", subreddit="gadgets", score=5, body="Acme Fox is good", created_utc="1527811200",
