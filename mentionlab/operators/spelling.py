@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionlab.operators.sizing import broadcast_if_small
+from mentionlab.session import held
 
 # Tokens of up to this many characters are never corrected.
 MIN_CORRECTED_LENGTH = 4
@@ -32,7 +33,8 @@ def spelling_corrections(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
     than four characters; otherwise the most frequent dictionary word at edit
     distance exactly 1 (ties to the smallest word), or the token when there
     is none."""
-    distinct = tokens.select("token").where(F.col("token").isNotNull()).distinct()
+    # Stored, so that the texts are cut into tokens only once.
+    distinct = held(tokens.select("token").where(F.col("token").isNotNull()).distinct(), "tokens")
     words = dictionary.select("word", "frequency").where(F.col("word").isNotNull())
     word_keys = broadcast_if_small(
         words.select("word", "frequency", F.explode(F.expr(_keys_sql("word"))).alias("key"))

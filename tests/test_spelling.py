@@ -67,3 +67,30 @@ def test_corrected_sentiment_equals_two_separate_labelings(spark, odd):
            for r in text.corrected_text_sentiment_job(spark, odd).collect()}
     assert got == {k: (after[k], before[k], after[k] != before[k]) for k in before}
     assert any(v[2] for v in got.values())
+
+
+def test_only_telling_words_are_looked_at_again(spark):
+    from mentionlab.operators import sentiment as S
+
+    # Misspelled texts made up for the test.
+    texts = ["Not slow, great watch.", "I nott like slow screens", "A graet watch", "Grreat, not slow", "Plain words here",
+             "Not plain; great words", "can't say its goodd", "nice", "a watchh."]
+    words = {"slow": 9, "great": 8, "not": 7, "watch": 6, "great fun": 5, "good": 4, "words": 3, "like": 2, "plain": 1, "nine": 1}
+    sentences = S.sentence_table(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "text_id string, text string"))
+    weights = spark.createDataFrame([("slow", -5), ("not_slow", 3), ("great", 4), ("not_great", -9), ("good", 2), ("not_good", -2),
+                                     ("nice", 1), ("watch", 0)], "feature string, weight long")
+    tokens = S.token_table(sentences)
+    fixes = spelling_corrections(tokens, spark.createDataFrame(list(words.items()), "word string, frequency long"))
+
+    # Neither lost punctuation nor words without a weight matter; lost commas and negators do.
+    telling = {(r["token"], r["_anew"], r["_closes"]) for r in S._telling_words(fixes, weights).collect()}
+    assert telling == {("slow", False, False), ("slow,", False, False), ("slow,", True, True), ("great", False, False),
+                       ("nott", True, False), ("plain;", True, True), ("goodd", True, False), ("nice", True, False)}
+
+    fixed = (tokens.join(fixes, "token").select("text_id", "sentence_no", "token_no", F.col("checked").alias("token"))
+             .withColumn("term", S.term_of(F.col("token"))))
+    before, after = ({(r[0], r[1]): r["result"] for r in S.sentence_sentiment(t, weights).collect()} for t in (tokens, fixed))
+    got = {(r["text_id"], r["sentence_no"]): (r["result"], r["original"], r["changed"])
+           for r in S.corrected_sentence_sentiment(sentences, fixes, weights).collect()}
+    assert got == {k: (after[k], before[k], after[k] != before[k]) for k in before}
+    assert sum(v[2] for v in got.values()) >= 2
