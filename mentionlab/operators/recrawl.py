@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionlab.operators.clean import TOMBSTONE
+from mentionlab.operators.sizing import broadcast_if_small
 from mentionlab.schemas import RAW_COMMENT_COLUMNS
 from mentionlab.session import held
-from mentionlab.sources.replace import finish_replace, replace_table
+from mentionlab.sources.replace import finish_replace, replace_table, write_partitions
 
 _OLDEST = -(2 ** 63)
 # How many buckets the table has, and the bucket of a row.
@@ -45,6 +46,10 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
+def _with_buckets(comments: DataFrame, buckets: int) -> DataFrame:
+    return comments.withColumns({"id_buckets": F.lit(buckets), "id_bucket": _bucket(buckets)})
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored current table with the fixed 23 columns."""
     return spark.read.parquet(table_path).select(*RAW_COMMENT_COLUMNS)
@@ -56,30 +61,42 @@ def finish_upsert(spark: SparkSession, table_path: str) -> None:
 
 
 def upsert_current(spark: SparkSession, new_rows: DataFrame, table_path: str,
-                   buckets: int = 64) -> None:
+                   buckets: int = 64, settled: bool = False) -> None:
     """Merge ``new_rows`` into the current table at ``table_path``.
 
     Only the id buckets that receive rows are read, merged and replaced, by
-    way of a complete copy, so a stop loses no rows.  A stored table keeps the
-    number of buckets it was made with.  Applying the same rows again leaves
-    the table as it is, and merging in several steps gives the same table as
-    merging the union once.
+    way of a complete copy, so a stop loses no rows.  A new table has none to
+    lose and is written in place; if that is stopped, the same rows have to be
+    merged again.  A stored table keeps the number of buckets it was made with.
+    Applying the same rows again leaves the table as it is, and merging in
+    several steps gives the same table as merging the union once.
+
+    ``settled`` rows have been merged with the stored versions of their ids: one
+    stored row for each id.  They are not compared with the table again.
     """
     finish_upsert(spark, table_path)
-    incoming = latest_versions(new_rows.select(*RAW_COMMENT_COLUMNS))
+    incoming = new_rows.select(*RAW_COMMENT_COLUMNS)
+    if not settled:
+        incoming = latest_versions(incoming)
     try:
         stored = spark.read.parquet(table_path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # The latter is a folder without files, as a stopped first write leaves it.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-    else:
+        write_partitions(_with_buckets(incoming, buckets), table_path, BUCKET_COLUMNS)
+        return
+    if not settled:
         incoming = held(incoming, "incoming")
-        buckets = stored.select("id_buckets").first()[0]
-        touched = [r[0] for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect()]
-        old = stored.where(F.col("id_bucket").isin(touched)).select(*RAW_COMMENT_COLUMNS)
-        incoming = latest_versions(old.unionByName(incoming))
-    merged = incoming.withColumns({"id_buckets": F.lit(buckets), "id_bucket": _bucket(buckets)})
-    replace_table(merged, table_path, BUCKET_COLUMNS, only_given=True)
+    buckets = stored.select("id_buckets").first()[0]
+    touched = [r[0] for r in incoming.select(_bucket(buckets).alias("b")).distinct().collect()]
+    old = stored.where(F.col("id_bucket").isin(touched)).select(*RAW_COMMENT_COLUMNS)
+    if settled:
+        ids = broadcast_if_small(incoming.select("id"))
+        merged = incoming.unionByName(old.join(ids, "id", "left_anti"))
+    else:
+        merged = latest_versions(old.unionByName(incoming))
+    replace_table(_with_buckets(merged, buckets), table_path, BUCKET_COLUMNS, only_given=True)
 
 
 def deleted_ids(raw: DataFrame) -> DataFrame:

@@ -105,8 +105,9 @@ def _replace_month(df: DataFrame, path: str, year: int, month: int) -> None:
 
 def replace_months(df: DataFrame, path: str, months: set[tuple[int | None, int | None]]) -> None:
     """Replace the given months of a stored table by ``df``, which has rows of
-    these months only; a month without rows is emptied."""
-    df = held(df, "months")
+    these months only; a month without rows is emptied.
+
+    ``df`` is read more than once, so it should be stored."""
     _write(df, path, dynamic=True)
     filled = {(row.year, row.month) for row in df.select(*PARTITIONS).distinct().collect()}
     for year, month in months - filled:

@@ -44,7 +44,8 @@ def refresh_months(clean: DataFrame, months: DataFrame, catalog: DataFrame, weig
     rows = clean.join(wanted, F.col("year").eqNullSafe(F.col("_year"))
                       & F.col("month").eqNullSafe(F.col("_month")), "left_semi")
     scores, top = (held(table, "result") for table in E.results_of(rows, catalog, weights, general))
-    for name, table in ((E.SCORES, scores), (E.TOP, top), (E.MASTER, I.master_join(top, scores))):
+    master = held(I.master_join(top, scores), "result")
+    for name, table in ((E.SCORES, scores), (E.TOP, top), (E.MASTER, master)):
         E.replace_months(table, E.table_dir(target, name), due)
 
 
@@ -72,7 +73,7 @@ def refresh_after_crawl(spark: SparkSession, crawl: DataFrame, current_path: str
     changed = both.groupBy(*both.columns).count().where("count = 1")
     untouched = stored.join(ids, "id", "left_anti")
     refresh_months(counted(untouched.unionByName(after)).drop("id"), changed, catalog, weights, target)
-    RC.upsert_current(spark, after, current_path)
+    RC.upsert_current(spark, after, current_path, settled=True)
     return E.read_result(spark, E.table_dir(target, E.MASTER), MASTER_COLUMNS)
 
 

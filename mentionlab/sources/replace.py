@@ -25,6 +25,15 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], only_given: bool = False) -> None:
+    """Write ``df`` by partition, in one file each or more where one is large.
+
+    With ``only_given``, partitions without rows in ``df`` stay as they are."""
+    (df.hint("rebalance", *partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if only_given else "static")
+     .partitionBy(*partitions).parquet(path))
+
+
 def finish_replace(spark: SparkSession, path: str, partitions: Sequence[str] = (),
                    only_given: bool = False) -> None:
     """Move a complete copy that waits beside the table into it, if there is one."""
@@ -33,10 +42,9 @@ def finish_replace(spark: SparkSession, path: str, partitions: Sequence[str] = (
     staged = spark.read.parquet(_staging(path))
     if staged.columns == [_MOVED]:
         return
-    if partitions and not staged.isEmpty():
-        (staged.hint("rebalance", *partitions).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic" if only_given else "static")
-         .partitionBy(*partitions).parquet(path))
+    # One task finds a row; ``isEmpty`` would start to read every file.
+    if partitions and staged.select(*partitions).head(1):
+        write_partitions(staged, path, partitions, only_given)
     elif not only_given:
         staged.write.mode("overwrite").parquet(path)
     spark.range(1).toDF(_MOVED).write.mode("overwrite").parquet(_staging(path))

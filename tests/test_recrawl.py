@@ -37,3 +37,13 @@ def test_latest_crawl_wins(spark):
                 else ("boolean" if c in ("archived", "score_hidden", "stickied") else "long")))
     got = {r["id"]: (r["retrieved_on"], r["score"], r["author"]) for r in latest_versions(df).collect()}
     assert got == {"a": (20, 7, "[deleted]"), "b": (None, 1, "z")}
+
+
+def test_a_stopped_first_merge_can_be_repeated(spark, odd):
+    raw = read_comments(spark, odd)
+    path = scratch_path(spark, "upsert-stopped")
+    # What Spark leaves of a write that was stopped before its end.
+    spark.range(1).write.parquet(f"{path}/_temporary/0")
+    for _ in range(2):
+        upsert_current(spark, raw, path, buckets=8)
+        assert _sorted(read_current(spark, path)) == _sorted(latest_versions(raw))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mentionlab.operators import recrawl
 from mentionlab.operators.recrawl import deleted_ids, erase_deleted, upsert_current
 from mentionlab.plans import upkeep
 from mentionlab.schemas import RAW_COMMENT_SCHEMA
@@ -113,3 +114,30 @@ def test_texts_are_not_checkpointed(spark, monkeypatch, job):
         crawl = raw.withColumns({"retrieved_on": F.lit(2).cast("long"), "score": F.lit(7).cast("long")})
         upkeep.refresh_after_crawl(spark, crawl, current, catalog, weights, target)
     assert not columns & {"body", "text"}
+
+
+def test_refresh_compares_only_crawled_ids(spark, monkeypatch):
+    common = dict(subreddit="gadgets", score=5, body="Acme Fox is good", created_utc="1527811200", retrieved_on=2)
+    raw = _raw(spark, [dict(common, id=i, author=f"a{i}") for i in "abcd"])
+    # A newer version, an older one, a repeated new comment and a row without an id.
+    crawl = _raw(spark, [dict(common, id="a", author="[deleted]", retrieved_on=3), dict(common, id="b", author="old", retrieved_on=None),
+                         dict(common, id="e", author="ae"), dict(common, id="e", author="ae"), dict(common, author="none")])
+    catalog = spark.createDataFrame([("Acme", "Fox")], "brand string, product string")
+    weights = spark.createDataFrame([("good", 5)], "feature string, weight long")
+    current, target = scratch_path(spark, "current"), scratch_path(spark, "results")
+    upsert_current(spark, raw, current)
+    compared, latest = [], recrawl.latest_versions
+
+    def noted(rows, *args):
+        compared.extend(rows.inputFiles())
+        return latest(rows, *args)
+
+    monkeypatch.setattr(recrawl, "latest_versions", noted)
+    for _ in range(2):
+        master = upkeep.refresh_after_crawl(spark, crawl, current, catalog, weights, target)
+        assert sorted(r.author for r in master.collect()) == ["ab", "ac", "ad", "ae"]
+        stored = recrawl.read_current(spark, current).collect()
+        assert sorted((r.id, r.author) for r in stored) == [("a", "[deleted]"), ("b", "ab"), ("c", "ac"), ("d", "ad"), ("e", "ae")]
+    # The stored table is large: its other rows go through no comparison of versions.
+    table = current.rpartition("/")[2]
+    assert compared and not [file for file in compared if table in file]
