token_table: trim sentences and tokens with a single match

Symptom: Cutting comments into tokens took far more CPU than reading and shuffling them.
Evidence: Over 0.11 GB token_table used 710 CPU seconds a GB, 71 of its 75 task seconds in the stage that cuts and writes; the patterns that trim sentences and terms tried every character as the start of an ending, and the sentence pattern chose between two cases at every character.
Fix: Trimming takes the text from its first to its last character that counts, and the sentence pattern runs over plain characters at once; results stay the same.
Effect: at 1 GB of input CPU 1130 -> 886 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5612 -> 4156 s, shuffle 11.30 -> 11.30 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.43 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1044 -> 921 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,9 +29,12 @@ DEFAULT_ABBREVIATIONS = ("Dr.", "Mr.", "Mrs.", "Ms.", "St.", "vs.", "etc.", "e.g
 POSITIVE, NEGATIVE, NEUTRAL = "positive", "negative", "neutral"
 LABEL_ARRAY_TYPE = "array<struct<result:string>>"
 
-_WS = r"[\s\x1c-\x1f]"
 _TOKEN = r"[^ \t\n\x0B\f\r]+"
 _GAP = r"[ \t\n\x0B\f\r]"
+# From the first to the last character that counts, found in one match; removing
+# what is around them would try every position of the text.
+_TRIMMED = r"(?Us)[^\s\x1c-\x1f](?:.*[^\s\x1c-\x1f])?"
+_TRIMMED_TERM = r"(?s)[\p{L}\p{N}](?:.*[\p{L}\p{N}])?"
 _PUNCTUATION = r"[^\p{L}\p{N} \t\n\x0B\f\r]"
 
 # On lower-case text: the gap after a clause, a token that negates, and a term.
@@ -64,10 +67,10 @@ def sentence_piece_pattern(abbreviations: Sequence[str]) -> str:
     """A maximal run of characters other than line feed and sentence-ending
     ``.!?`` (a dot meeting the condition above does not end a sentence),
     followed by the run of sentence-ending ``.!?`` right after it.  The
-    engine only evaluates the lookarounds at dots.  Both runs are possessive:
+    engine only evaluates the lookarounds at dots.  All runs are possessive:
     they never need to give characters back, and so a long one takes no stack."""
     cond = non_terminal_dot_condition(abbreviations)
-    return rf"(?:[^.!?\n]|\.{cond})++(?:[!?]|\.(?!{cond}))*+"
+    return rf"(?:[^.!?\n]++|\.{cond})++(?:[!?]|\.(?!{cond}))*+"
 
 
 def document_table(df: DataFrame, text_col: str = "body") -> DataFrame:
@@ -93,7 +96,7 @@ def sentence_table(docs: DataFrame, abbreviations: Sequence[str] = DEFAULT_ABBRE
     without a letter or digit are dropped.  Columns in ``keep`` are carried.
     """
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(sentence_piece_pattern(abbreviations)), 0)
-    cleaned = F.transform(pieces, lambda p: F.regexp_replace(p, rf"(?U)^{_WS}+|{_WS}+$", ""))
+    cleaned = F.transform(pieces, lambda p: F.regexp_extract(p, _TRIMMED, 0))
     kept = F.filter(cleaned, lambda s: s.rlike(r"[\p{L}\p{N}]"))
     return docs.select(id_col, *keep, F.posexplode(kept).alias("sentence_no", "sentence"))
 
@@ -101,7 +104,7 @@ def sentence_table(docs: DataFrame, abbreviations: Sequence[str] = DEFAULT_ABBRE
 def term_of(token: Column) -> Column:
     """The token lower-cased, without leading or trailing characters that are
     not letters or digits; may be empty."""
-    return F.regexp_replace(F.lower(token), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    return F.regexp_extract(F.lower(token), _TRIMMED_TERM, 0)
 
 
 def token_table(sentences: DataFrame, id_col: str = "text_id",

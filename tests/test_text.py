@@ -228,3 +228,21 @@ def test_retrained_labels_match_rules(spark, odd):
             for r in best for lab in T.majority(r["text"], weights)]
     assert want
     assert sorted(rows_of(text.retrain_and_label_job(spark, odd)), key=repr) == sorted(want, key=repr)
+
+
+def test_odd_sentences_and_tokens_are_trimmed(spark, sf001):
+    # Texts made up for the test.
+    texts = ["  One\u0085. \x1c'Two'\u2028 \t\r\n...\n (?) 3.5%!", "  ", "\u3000--Été-Σ\u2028. #a#", "", None,
+             "\U0001f600y\U0001f600 \U0001d400."]
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "text_id string, text string")
+    sentences = S.sentence_table(docs)
+    assert sorted((r.text_id, r.sentence_no, r.sentence) for r in sentences.collect()) == [
+        ("0", 0, "One\u0085."), ("0", 1, "'Two'"), ("0", 2, ") 3.5%!"), ("2", 0, "--Été-Σ\u2028."), ("2", 1, "#a#"),
+        ("5", 0, "\U0001f600y\U0001f600 \U0001d400.")]
+    tokens = sorted((r.text_id, r.sentence_no, r.token_no, r.term) for r in S.token_table(sentences).collect())
+    assert tokens == [("0", 0, 0, "one"), ("0", 1, 0, "two"), ("0", 2, 0, ""), ("0", 2, 1, "3.5"), ("2", 0, 0, "été-σ"),
+                      ("2", 1, 0, "a"), ("5", 0, 0, "y"), ("5", 0, 1, "\U0001d400")]
+    odd = spark.createDataFrame([("great fun!",), ("...",), ("",), (None,), ("a\n.",), ("\n",)], "token string")
+    assert [r[0] for r in odd.select(S.term_of(F.col("token"))).collect()] == ["great fun", "", "", None, "a", ""]
+    # One match finds what is kept; a replacement would try every character.
+    assert "regexp_replace" not in text.token_table_job(spark, sf001)._jdf.queryExecution().toString()
